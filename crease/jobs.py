@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import batting, records, store_checks, summaries
+from crease.operators import batting, doc_reports, documents, normalize, records, store_checks, summaries
 from crease.session import apply_job_settings
+from crease.sources import landing
 from crease.sources.store import Store
 
 
@@ -165,3 +166,117 @@ def cross_match_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_checks.team_name_variants(_store(spark, data_dir))
+
+
+# Landing folder documents.
+
+def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return landing.read_listing(spark, f"{data_dir.rstrip('/')}/match_docs.parquet")
+
+
+def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = landing.current_documents(_listing(spark, data_dir))
+    return documents.validate(documents.parse_documents(current))
+
+
+def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.prepare(doc_reports.accepted(_validated(spark, data_dir)))
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.current_documents(_listing(spark, data_dir)).select("source", "modified", "text")
+
+
+def redelivered_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.redelivered_paths(_listing(spark, data_dir))
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.duplicate_documents(landing.current_documents(_listing(spark, data_dir)))
+
+
+def document_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return doc_reports.document_rejects(_validated(spark, data_dir))
+
+
+def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return doc_reports.check_types(_validated(spark, data_dir))
+
+
+def string_team_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return doc_reports.string_team_entries(_validated(spark, data_dir))
+
+
+def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return doc_reports.arrival_lag(_validated(spark, data_dir))
+
+
+def empty_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return doc_reports.empty_matches(_validated(spark, data_dir))
+
+
+def season_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return doc_reports.season_match_counts(_validated(spark, data_dir))
+
+
+def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    return doc_reports.rejects_by_reason(_validated(spark, data_dir))
+
+
+def runs_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return doc_reports.runs_mismatch(_prepared(spark, data_dir))
+
+
+def unresolved_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return doc_reports.unresolved_names(_prepared(spark, data_dir))
+
+
+def flatten_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.matches(_prepared(spark, data_dir)).select(
+        "source", "event_name", "match_number", "match_type", "venue", "city", "match_date",
+        "match_year", "gender", "overs", "team_type", "winner")
+
+
+def flatten_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.teams(_prepared(spark, data_dir)).select(
+        "source", "team_pos", "name", "team_type", "match_year")
+
+
+def flatten_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.outcomes(_prepared(spark, data_dir)).select(
+        "source", "method", "result", "winner", "bowl_out", "eliminator", "by_runs", "by_wickets",
+        "by_innings", "match_year")
+
+
+def flatten_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.players(_prepared(spark, data_dir)).select(
+        "source", "team", "player_pos", "name", "match_year")
+
+
+def flatten_innings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.innings(_prepared(spark, data_dir)).select(
+        "source", "innings_pos", "team", "team_known", "match_year")
+
+
+def flatten_overs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.overs(_prepared(spark, data_dir)).select(
+        "source", "innings_pos", "over_pos", "over_number", "match_year")
+
+
+def flatten_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.deliveries(_prepared(spark, data_dir)).select(
+        "source", "innings_pos", "over_pos", "ball_pos", "batter", "bowler", "non_striker",
+        "runs_batter", "runs_extras", "batter_known", "bowler_known", "non_striker_known",
+        "match_year")
+
+
+def flatten_wickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.wickets(_prepared(spark, data_dir)).select(
+        "source", "innings_pos", "over_pos", "ball_pos", "wicket_pos", "player_out", "kind",
+        "player_out_known", "match_year")
+
+
+def flatten_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.extras(_prepared(spark, data_dir)).select(
+        "source", "innings_pos", "over_pos", "ball_pos", "extra_type", "count", "match_year")
