@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 
 from crease.functions import rules
 from crease.operators import normalize
-from crease.operators.documents import load_counts, string_teams
+from crease.operators.documents import keep_where, load_counts, string_teams
 
 
 def accepted(validated: DataFrame) -> DataFrame:
-    return validated.where(F.col("status") == "accepted")
+    return keep_where(validated, F.col("status") == "accepted")
 
 
 def rejected(validated: DataFrame) -> DataFrame:
-    return validated.where(F.col("status") == "rejected")
+    return keep_where(validated, F.col("status") == "rejected")
+
+
+def parsed(validated: DataFrame) -> DataFrame:
+    return keep_where(validated, F.col("parsed"))
 
 
 def document_rejects(validated: DataFrame) -> DataFrame:
@@ -39,13 +43,13 @@ def load_status(validated: DataFrame) -> DataFrame:
 
 def check_types(validated: DataFrame) -> DataFrame:
     """Type and length violations per (document, field, rule) of documents that parse."""
-    return (validated.where(F.col("parsed"))
+    return (parsed(validated)
             .select("source", F.inline("violations")))
 
 
 def string_team_entries(validated: DataFrame) -> DataFrame:
     """Text entries of each parsed document's team list, with their original positions."""
-    return (validated.where(F.col("parsed") & F.col("doc.info.teams").isNotNull())
+    return (parsed(validated).where(F.col("doc.info.teams").isNotNull())
             .select("source", F.inline(string_teams(F.col("doc"))))
             .select("source", F.col("pos").cast("int").alias("pos"), "name"))
 
@@ -53,7 +57,8 @@ def string_team_entries(validated: DataFrame) -> DataFrame:
 def arrival_lag(validated: DataFrame) -> DataFrame:
     """Days from the first match date to the landing date of each parsed document."""
     first_date = rules.real_date(F.get(F.col("doc.info.dates"), 0))
-    return (validated.where(F.col("parsed"))
+    slim = validated.select("source", "feed", "modified", "doc", "parsed")
+    return (parsed(slim)
             .select("source", "feed", first_date.alias("first_date"), "modified")
             .where(F.col("first_date").isNotNull())
             .withColumn("lag_days", F.datediff(F.to_date("modified"), F.col("first_date")).cast("int")))

@@ -226,6 +226,19 @@ def validate(parsed: DataFrame) -> DataFrame:
                         .otherwise(F.lit("rejected"))))
 
 
+def keep_where(validated: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``validated`` for which ``condition`` holds, with every column kept.
+
+    Written as an inline of a one-element (or empty) array rather than a
+    ``where``: the optimizer moves a filter below the projections that define
+    its columns by substituting their definitions, and for ``status`` that
+    would repeat the JSON parse and every rule once per reference. Through
+    the generator, each document is parsed and checked exactly once.
+    """
+    row = F.struct(*[F.col(c) for c in validated.columns])
+    return validated.select(F.inline(F.when(condition, F.array(row)).otherwise(F.array())))
+
+
 def load_counts() -> list[Column]:
     """Rows each document adds to the innings, overs, deliveries, wickets and extras tables."""
     accepted = F.col("status") == "accepted"
