@@ -7,10 +7,13 @@ per table) and returns a lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crease.operators import batting, doc_reports, documents, normalize, records, store_checks, summaries
 from crease.session import apply_job_settings
-from crease.sources import landing
+from crease.plans import load as loader
+from crease.session import new_work_dir
+from crease.sources import archives, landing
 from crease.sources.store import Store
 
 
@@ -280,3 +283,95 @@ def flatten_wickets(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_extras(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.extras(_prepared(spark, data_dir)).select(
         "source", "innings_pos", "over_pos", "ball_pos", "extra_type", "count", "match_year")
+
+
+# ZIP archives.
+
+def _expanded(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return archives.expand(archives.read_archives_table(spark, f"{data_dir.rstrip('/')}/match_zips.parquet"))
+
+
+def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archives.members(_expanded(spark, data_dir)).select("archive", "member", "source", "n_bytes", "text")
+
+
+def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archives.unreadable(_expanded(spark, data_dir)).select(
+        "path", "length", F.lit(loader.UNREADABLE_ARCHIVE).alias("reason"))
+
+
+# Loading the stored match tables.
+
+def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.current_documents(_listing(spark, data_dir)).select("source", "modified", "text")
+
+
+def load_match_docs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Full load of the landing folder into ``target`` (a fresh shared folder by default)."""
+    docs = _current(spark, data_dir)
+    target = target or new_work_dir(spark, "store")
+    return loader.load(spark, docs, target, digest=loader.fingerprint(docs))
+
+
+def reload_after_stop(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The folder load, restartable: running it again over a stopped load finishes it."""
+    return load_match_docs(spark, data_dir, target)
+
+
+def _archive_docs(spark: SparkSession, data_dir: str):
+    expanded = _expanded(spark, data_dir)
+    docs = archives.members(expanded).select("source", "modified", "text")
+    bad = archives.unreadable(expanded).select(F.col("path").alias("source"), "modified")
+    return docs, bad
+
+
+def load_match_zips(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Full load of the ZIP archives into ``target`` (a fresh shared folder by default)."""
+    docs, bad = _archive_docs(spark, data_dir)
+    return loader.load(spark, docs, target or new_work_dir(spark, "store"), unreadable=bad)
+
+
+def _loaded_counts(spark: SparkSession, target: str, names) -> DataFrame:
+    counts = [(name, loader.read_table(spark, target, name).count()) for name in names]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def write_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = new_work_dir(spark, "store")
+    load_match_docs(spark, data_dir, target)
+    return _loaded_counts(spark, target, loader.ALL_TABLES)
+
+
+def store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = new_work_dir(spark, "store")
+    docs = _current(spark, data_dir)
+    loader.load(spark, docs, target)
+    written = loader.tables_from_stage(loader.read_stage(spark, target))
+    return loader.roundtrip_report(spark, target, written)
+
+
+def row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = new_work_dir(spark, "store")
+    load_match_docs(spark, data_dir, target)
+    return loader.id_report(spark, target)
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Reload the folder and the archives together, then write the three reports."""
+    target = target or new_work_dir(spark, "store")
+    zip_docs, bad = _archive_docs(spark, data_dir)
+    docs = _current(spark, data_dir).unionByName(zip_docs)
+    loader.load(spark, docs, target, unreadable=bad)
+    store = loader.read_tables(spark, target)
+    reports = {
+        "win_records": records.win_records(store),
+        "best_teams": records.best_teams(store, year=2019),
+        "strike_rates": batting.strike_rates(store, year=2019, k=20),
+    }
+    for name, df in reports.items():
+        df.write.mode("overwrite").parquet(f"{target}/reports/{name}")
+    counts = [(name, loader.read_table(spark, target, name).count())
+              for name in loader.MATCH_TABLES + ("rejects",)]
+    counts += [(name, spark.read.parquet(f"{target}/reports/{name}").count()) for name in reports]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")

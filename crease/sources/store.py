@@ -33,9 +33,22 @@ class Store:
 
     spark: SparkSession
     root: str
+    # Folder name of each table under ``root`` when it is not ``<name>.parquet``.
+    layout: tuple[tuple[str, str], ...] = ()
+
+    @classmethod
+    def loaded(cls, spark: SparkSession, root: str) -> "Store":
+        """The tables written by the document loader under ``root``, read as a store.
+
+        The loader writes the same columns as the export under the plain table
+        names (``matches``, ``teams``, ...), with ids resolved inside each
+        match, so every store report runs unchanged on a fresh load.
+        """
+        return cls(spark, root, tuple((name, name.removeprefix("db_")) for name in STORE_TABLES))
 
     def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}.parquet"
+        folder = dict(self.layout).get(name, f"{name}.parquet")
+        return f"{self.root.rstrip('/')}/{folder}"
 
     def raw(self, name: str) -> DataFrame:
         """The table exactly as exported, copies included."""
