@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crease.operators import batting, doc_reports, documents, normalize, records, store_checks, summaries
 from crease.session import apply_job_settings
 from crease.plans import load as loader
+from crease.plans import merge
 from crease.session import new_work_dir
 from crease.sources import archives, landing
 from crease.sources.store import Store
@@ -375,3 +376,17 @@ def nightly_refresh(spark: SparkSession, data_dir: str, target: str | None = Non
               for name in loader.MATCH_TABLES + ("rejects",)]
     counts += [(name, spark.read.parquet(f"{target}/reports/{name}").count()) for name in reports]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def upsert_redelivered_docs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Replay every landed version in order, merging re-deliveries; report the re-delivered paths."""
+    versions = _listing(spark, data_dir).select(
+        F.col("path").alias("source"), "modified", F.col("body").alias("text"))
+    target = target or new_work_dir(spark, "store")
+    merge.replay_versions(spark, versions, target)
+    redelivered = (versions.groupBy("source")
+                   .agg(F.count_distinct("modified").cast("int").alias("versions"),
+                        F.max("modified").alias("latest"))
+                   .where(F.col("versions") > 1))
+    return redelivered.join(loader.read_status(spark, target), "source").select(
+        "source", "versions", "latest", "status", "reasons", "deliveries")

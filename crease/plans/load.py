@@ -69,6 +69,8 @@ STORED_SCHEMAS = {
 }
 
 STATUS_COLUMNS = ["source", "status", "reasons", "innings", "overs", "deliveries", "wickets", "extras"]
+STATUS_SCHEMA = ("source string, status string, reasons array<string>, innings int, overs int, "
+                 "deliveries int, wickets int, extras int, modified timestamp_ntz, bucket int")
 
 UNREADABLE_ARCHIVE = "unreadable_archive"
 
@@ -78,6 +80,11 @@ def bucket_of(source: str = "source"):
     return F.pmod(F.xxhash64(F.col(source)), F.lit(BUCKETS)).cast("int")
 
 
+def live_rows(df: DataFrame) -> DataFrame:
+    """Stored rows without the bucket markers a merge leaves (rows whose ``source`` is null)."""
+    return df.where(F.col("source").isNotNull())
+
+
 def table_path(target: str, name: str) -> str:
     return f"{target.rstrip('/')}/{name}"
 
@@ -194,7 +201,7 @@ def load(spark: SparkSession, docs: DataFrame, target: str,
     _write_state(spark, target, "loading", digest or "")
     staged, folder = stage(spark, docs, unreadable)
     write_tables(tables_from_stage(staged), target)
-    status_from_stage(staged).write.mode("overwrite").parquet(status_path(target))
+    write_partitioned(status_from_stage(staged), status_path(target))
     _write_state(spark, target, "complete", digest or "", folder)
     return read_status(spark, target)
 
@@ -208,7 +215,7 @@ def _require_complete(spark: SparkSession, target: str) -> None:
 def read_status(spark: SparkSession, target: str) -> DataFrame:
     """The load status of every document of the complete load under ``target``."""
     _require_complete(spark, target)
-    return spark.read.parquet(status_path(target)).select(*STATUS_COLUMNS)
+    return live_rows(spark.read.schema(STATUS_SCHEMA).parquet(status_path(target))).select(*STATUS_COLUMNS)
 
 
 def read_table(spark: SparkSession, target: str, name: str) -> DataFrame:
@@ -216,13 +223,15 @@ def read_table(spark: SparkSession, target: str, name: str) -> DataFrame:
     _require_complete(spark, target)
     declared = spark.createDataFrame([], STORED_SCHEMAS[name]).schema
     with_bucket = StructType(declared.fields + [StructField("bucket", IntegerType())])
-    return spark.read.schema(with_bucket).parquet(table_path(target, name)).select(*declared.fieldNames())
+    return live_rows(spark.read.schema(with_bucket).parquet(table_path(target, name))).select(
+        *declared.fieldNames())
 
 
 def read_tables(spark: SparkSession, target: str) -> Store:
     """The complete load under ``target`` as a store, for the store reports."""
     _require_complete(spark, target)
-    return Store.loaded(spark, target)
+    return Store.loaded(spark, target, {f"db_{name}": STORED_SCHEMAS[name] + ", bucket int"
+                                        for name in MATCH_TABLES})
 
 
 def read_stage(spark: SparkSession, target: str) -> DataFrame:

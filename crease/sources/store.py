@@ -35,16 +35,19 @@ class Store:
     root: str
     # Folder name of each table under ``root`` when it is not ``<name>.parquet``.
     layout: tuple[tuple[str, str], ...] = ()
+    # Declared schema of each table, for folders that may hold no file yet.
+    schemas: tuple[tuple[str, str], ...] = ()
 
     @classmethod
-    def loaded(cls, spark: SparkSession, root: str) -> "Store":
+    def loaded(cls, spark: SparkSession, root: str, schemas: dict[str, str] | None = None) -> "Store":
         """The tables written by the document loader under ``root``, read as a store.
 
         The loader writes the same columns as the export under the plain table
         names (``matches``, ``teams``, ...), with ids resolved inside each
         match, so every store report runs unchanged on a fresh load.
         """
-        return cls(spark, root, tuple((name, name.removeprefix("db_")) for name in STORE_TABLES))
+        return cls(spark, root, tuple((name, name.removeprefix("db_")) for name in STORE_TABLES),
+                   tuple((schemas or {}).items()))
 
     def path(self, name: str) -> str:
         folder = dict(self.layout).get(name, f"{name}.parquet")
@@ -52,7 +55,14 @@ class Store:
 
     def raw(self, name: str) -> DataFrame:
         """The table exactly as exported, copies included."""
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read
+        if name in dict(self.schemas):
+            reader = reader.schema(dict(self.schemas)[name])
+        df = reader.parquet(self.path(name))
+        if self.layout:
+            # Loaded tables may hold one marker row per bucket left by a merge.
+            df = df.where(F.col("source").isNotNull())
+        return df
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """The table with repeated rows counted once, restricted to ``columns``."""
