@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crease.operators import batting, doc_reports, documents, normalize, records, store_checks, summaries
 from crease.session import apply_job_settings
+from crease.plans import adhoc
 from crease.plans import load as loader
 from crease.plans import merge
 from crease.session import new_work_dir
@@ -150,6 +151,11 @@ def innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.innings_totals(_store(spark, data_dir))
 
 
+def adhoc_sql(spark: SparkSession, data_dir: str, statement: str = adhoc.EXAMPLE_STATEMENT) -> DataFrame:
+    """Run an analyst's SQL statement over the store tables (an example statement by default)."""
+    return adhoc.run_sql(spark, _store(spark, data_dir), statement)
+
+
 # Store checks.
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
