@@ -119,5 +119,8 @@ def linked_balls(store: Store, *columns: str, years: int | None = None) -> DataF
     ``match_id``, ``match_year`` and ``gender``; repeated delivery rows count
     once.
     """
-    balls = store.table("db_deliveries", "id", "over_id", *columns)
-    return balls.join(over_matches(store, years), "over_id").drop("inning_id")
+    # Copies of a delivery row are equal in every column, so they are dropped
+    # after the join: with a year filter only that year's balls are shuffled.
+    balls = store.raw("db_deliveries").select(*dict.fromkeys(("id", "over_id", *columns)))
+    return (balls.join(over_matches(store, years), "over_id").drop("inning_id")
+            .dropDuplicates(["id"]))
