@@ -25,6 +25,7 @@ same input is not written again.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -183,10 +184,18 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> None
     df.hint("rebalance", "bucket").write.mode(mode).partitionBy("bucket").parquet(path)
 
 
+# Table writes submitted to the cluster at the same time. Each write is its
+# own Spark job; running several at once keeps executors busy while small
+# tables finish, and large tables share the cluster through the scheduler.
+CONCURRENT_WRITES = 4
+
+
 def write_tables(tables: dict[str, DataFrame], target: str) -> None:
     """Replace every stored table under ``target`` with ``tables`` (full refresh)."""
-    for name, df in tables.items():
-        write_partitioned(df, table_path(target, name))
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = [pool.submit(write_partitioned, df, table_path(target, name)) for name, df in tables.items()]
+        for future in futures:
+            future.result()
 
 
 def load(spark: SparkSession, docs: DataFrame, target: str,

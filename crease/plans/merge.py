@@ -17,6 +17,7 @@ replaced by nothing is still overwritten; readers skip marker rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -88,8 +89,9 @@ def finish_pending(spark: SparkSession, target: str) -> None:
         entries = spark.read.schema(JOURNAL_SCHEMA).parquet(_journal_path(target)).collect()
     except Exception:  # no merge has run under target yet
         return
-    for entry in entries:
-        _apply(spark, entry["scratch"], entry["path"], entry["how"])
+    with ThreadPoolExecutor(max_workers=loader.CONCURRENT_WRITES) as pool:
+        for future in [pool.submit(_apply, spark, e["scratch"], e["path"], e["how"]) for e in entries]:
+            future.result()
     _write_journal(spark, target, [])
 
 
@@ -193,10 +195,11 @@ def merge(spark: SparkSession, target: str, docs: DataFrame,
     for report in reports:
         entries += _update_report(spark, target, report, staged, replaced, buckets)
     tables = loader.tables_from_stage(staged)
-    for name in loader.MATCH_TABLES + ("rejects",):
-        entries.append(prepare_buckets(spark, loader.table_path(target, name), tables[name], replaced, buckets))
-    entries.append(prepare_buckets(spark, loader.status_path(target), loader.status_from_stage(staged),
-                                   replaced, buckets))
+    targets = [(loader.table_path(target, name), tables[name]) for name in loader.MATCH_TABLES + ("rejects",)]
+    targets.append((loader.status_path(target), loader.status_from_stage(staged)))
+    with ThreadPoolExecutor(max_workers=loader.CONCURRENT_WRITES) as pool:
+        futures = [pool.submit(prepare_buckets, spark, path, rows, replaced, buckets) for path, rows in targets]
+        entries += [future.result() for future in futures]
     _write_journal(spark, target, entries)
     finish_pending(spark, target)
     return replaced.count()
