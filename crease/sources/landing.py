@@ -67,3 +67,17 @@ def duplicate_documents(current: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("copies"), F.min("source").alias("group_key"))
               .where(F.col("copies") > 1))
     return keyed.join(groups, "digest").select("source", "group_key", "copies")
+
+
+def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of match files as documents: ``source, modified, text``, one row per whole file.
+
+    Every file counts whatever its extension; ``source`` is the file's path
+    and ``modified`` its modification time. The result feeds the loader
+    exactly like :func:`current_documents`.
+    """
+    files = spark.read.text(folder, wholetext=True)
+    return files.select(
+        F.col("_metadata.file_path").alias("source"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified"),
+        F.col("value").alias("text"))

@@ -91,3 +91,19 @@ def test_exact_copies_found(spark, landing_dir):
 def test_redelivered_path_reported(spark, landing_dir):
     rows = jobs.redelivered_paths(spark, landing_dir).collect()
     assert [(r.source.rsplit("/", 1)[1], r.versions, r.body_changed) for r in rows] == [("redo.json", 2, True)]
+
+
+def test_folder_of_files_reads_whole_documents(spark, tmp_path):
+    from crease.operators import doc_reports, documents
+    from crease.sources.landing import read_document_folder
+    from docs import variants
+
+    folder = tmp_path / "files"
+    folder.mkdir()
+    chosen = [v for v in variants() if v[0] in ("good", "pretty", "truncated", "array")]
+    for name, body, _ in chosen:
+        (folder / f"{name}.json").write_text(body)
+    docs = read_document_folder(spark, str(folder))
+    rejects = doc_reports.document_rejects(documents.validate(documents.parse_documents(docs))).collect()
+    assert sorted(r.source.rsplit("/", 1)[1] for r in rejects) == ["array.json", "truncated.json"]
+    assert docs.count() == len(chosen)
