@@ -261,15 +261,17 @@ def multiset_digest(df: DataFrame) -> tuple:
 
 def roundtrip_report(spark: SparkSession, target: str, written: dict[str, DataFrame]) -> DataFrame:
     """Per stored table: rows written, rows read back, and whether both are the same multiset."""
-    rows = []
-    for name in ALL_TABLES:
+    def compare(name: str) -> tuple:
         declared = spark.createDataFrame([], STORED_SCHEMAS[name]).schema
         want = written[name].select(*declared.fieldNames())
         got = read_table(spark, target, name)
         same_schema = [(f.name, f.dataType) for f in want.schema.fields] == [
             (f.name, f.dataType) for f in got.schema.fields]
         want_digest, got_digest = multiset_digest(want), multiset_digest(got)
-        rows.append((name, want_digest[0], got_digest[0], same_schema and want_digest == got_digest))
+        return name, want_digest[0], got_digest[0], same_schema and want_digest == got_digest
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        rows = list(pool.map(compare, ALL_TABLES))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read bigint, identical boolean")
 
 

@@ -138,3 +138,11 @@ def test_stream_load_equals_fresh_load(spark, tmp_path):
     # A restart over the same checkpoint and folder adds nothing.
     landing.stream_load(spark, landing.landing_stream(spark, folder), target, str(tmp_path / "ckpt"), wanted)
     assert _digests(spark, target) == _digests(spark, fresh_target)
+
+
+def test_stored_tables_read_back_exactly(spark, fresh):
+    target, _ = fresh
+    written = loader.tables_from_stage(loader.read_stage(spark, target))
+    report = loader.roundtrip_report(spark, target, written).collect()
+    assert {r.table_name for r in report} == set(loader.ALL_TABLES)
+    assert all(r.identical and r.rows_written == r.rows_read for r in report)
