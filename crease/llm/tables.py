@@ -19,6 +19,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, row_bytes: int = 16, limit: int = 64 << 20) -> DataFrame:
+    """Ask for a broadcast of a table that was counted to take at most ``limit`` bytes; else leave it to Spark."""
+    return F.broadcast(df) if df.count() * row_bytes <= limit else df
+
+
 def unit_hash(*columns: Column, seed: int = 0) -> Column:
     """A number from 0 up to 1 that depends on the columns and the seed alone."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(1 << 53))
