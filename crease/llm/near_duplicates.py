@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.shingles import mix, shingle_sets
@@ -244,6 +244,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates: of every group, the one with the smallest id stays."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The documents without near duplicates: of every group, the one with the smallest id stays.
+
+    All columns are kept. Of rows with one id and one text, one stays. Rows
+    without an id cannot be told apart, so all of them stay.
+    """
+    found = near_duplicates(docs).where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    kept = stored(found, "kept")
+    single = docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    if kept.where("rows > 1").limit(1).count():
+        single = single.dropDuplicates(["doc_id", "text"])
+    return single.unionByName(docs.where("doc_id is null"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all ``documents``."""
+    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
