@@ -29,8 +29,9 @@ from crease.llm.shingles import mix, shingle_sets
 from crease.llm.tables import connected, stored
 
 WIDTH = 5
-SMALL = 64          # sets on levels below this also index subsets less one shingle
-COMMON = 100_000    # how many of the most common subsets are known when ordering by cost
+SMALL = 16          # sets on levels below this also index subsets less one shingle
+FINE = 64           # levels below this have four segments for each shingle
+COMMON = 400_000    # how many of the most common subsets are known when ordering by cost
 BLOCK = 1024        # most sets compared in one go
 SLICE = 2000        # documents hashed at a time
 
@@ -60,7 +61,7 @@ def _subsets(values: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarra
         size = n[owner]
         element = np.repeat(begins[owner] - np.cumsum(size) + size, size) + np.arange(size.sum())
         held, of, at = values[element], np.repeat(owner, size), level[owner]
-        parts = np.where(at < SMALL, 4 * at, at).astype(np.uint64)
+        parts = np.where(at < FINE, 4 * at, at).astype(np.uint64)
         place = ((held >> np.uint64(32)) * np.repeat(parts, size)) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate([[True], (of[1:] != of[:-1]) | (place[1:] != place[:-1])]))
         salt = (place + (np.repeat(at, size).astype(np.uint64) << np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -82,7 +83,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "common": pa.nulls(len(ids), pa.int64())})
     if seen:
         found, times = np.unique(np.concatenate(seen), return_counts=True)
-        top = np.argsort(-times, kind="stable")[: COMMON // 50]
+        top = np.argsort(-times, kind="stable")[: COMMON // 20]
         top = top[times[top] > 2]
         yield pa.record_batch({"doc_id": pa.nulls(len(top), pa.int64()), "n_shingles": times[top],
                                "print": pa.nulls(len(top), pa.int64()), "common": found[top].view(np.int64)})
