@@ -1,7 +1,8 @@
 """Quality rules: plain counts of a text's faults, and how much it reads like trusted text.
 
-The second rule compares two multinomials over hashed n-grams, one counted over
-trusted documents and one over the whole corpus. A text's score is the mean
+The second rule compares two multinomials over hashed n-grams (words, and the
+character pairs that end them), one counted over trusted documents and one over
+the whole corpus. A text's score is the mean
 log-likelihood ratio of its n-grams, and every text is judged by one threshold.
 All work is done with Spark's own functions.
 """
@@ -18,7 +19,6 @@ from crease.llm.tables import broadcast_if_small
 
 SPACE = " \t\n\x0b\f\r"
 SPACES = r"[\x20\x09-\x0D]+"
-TOKENS = r"\w+|[^\w\s]+"
 CELLS = 10_000
 THRESHOLD = -0.25
 
@@ -52,10 +52,12 @@ def faults(docs: DataFrame) -> DataFrame:
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, the
     characters ``# * $ % & | < >``; ``n_dup_lines``, the lines with a word that
     equal an earlier line; ``n_repeat_words``. A null or empty text has zeros.
+    ``_cells`` has the text's n-grams for scoring.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "")
     counted = (docs.withColumn("_words", words(F.col("text"))).withColumn("_lines", lines)
+               .withColumn("_cells", ngram_cells("_words"))
                .withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
                .withColumn("n_words", F.size("_words").cast("long"))
                .withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))
@@ -68,10 +70,10 @@ def faults(docs: DataFrame) -> DataFrame:
             .withColumn("n_repeat_words", repeated_words("_windows")).drop("_windows"))
 
 
-def token_hashes(text: Column) -> Column:
-    """Hashes of a text's words and punctuation runs, lower-cased."""
-    tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKENS), F.lit(0))
-    return F.transform(tokens, lambda token: F.xxhash64(token))
+def ngram_cells(words: str) -> Column:
+    """Cells of the words in an array column and of the last two characters of each."""
+    return F.expr(f"""concat(transform({words}, w -> int(pmod(xxhash64(w), {CELLS}))),
+                             transform({words}, w -> int(pmod(xxhash64(substring(w, -2, 2), 2), {CELLS}))))""")
 
 
 def cell_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
@@ -82,8 +84,8 @@ def cell_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """
     marked = docs.select("doc_id", "text").join(
         broadcast_if_small(trusted.select("doc_id").distinct().withColumn("good", F.lit(1))), "doc_id", "left")
-    counts = (marked.select("good", token_hashes(F.col("text")).alias("hashes"))
-              .select("good", F.explode(cells("hashes")).alias("cell"))
+    counts = (marked.select("good", words(F.col("text")).alias("words"))
+              .select("good", F.explode(ngram_cells("words")).alias("cell"))
               .groupBy("cell").agg(F.count("*").alias("all"), F.count("good").alias("good")).collect())
     every, good = sum(r["all"] for r in counts), sum(r["good"] for r in counts)
     ratios = [0.0] * CELLS
@@ -93,13 +95,6 @@ def cell_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     return ratios
 
 
-def cells(hashes: str) -> Column:
-    """N-gram cells of single tokens and of pairs of neighbours."""
-    return F.expr(f"""concat(transform({hashes}, h -> int(pmod(h, {CELLS}))),
-        zip_with(slice({hashes}, 1, greatest(size({hashes}) - 1, 0)), slice({hashes}, 2, size({hashes})),
-                 (a, b) -> int(pmod(a ^ shiftleft(b, 1), {CELLS}))))""")
-
-
 def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Documents with their fault counts, ``base_failed``, ``likeness`` and ``kept``.
 
@@ -110,8 +105,7 @@ def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) ->
     repeated rows get equal results; other columns are kept.
     """
     ratios = F.from_json(F.lit(json.dumps(cell_ratios(docs, trusted))), "array<double>")
-    scored = (faults(docs).withColumn("_hashes", token_hashes(F.col("text"))).withColumn("_cells", cells("_hashes"))
-              .drop("_hashes"))
+    scored = faults(docs)
     total = F.aggregate("_cells", F.lit(0.0), lambda total, cell: total + F.get(ratios, cell))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (scored.withColumn("likeness", F.when(F.size("_cells") > 0, total / F.size("_cells"))).drop("_cells")
