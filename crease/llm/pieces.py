@@ -21,6 +21,7 @@ _MARK = _PLAIN & ~np.array([chr(k).isalnum() for k in range(256)])
 # bytes after a space that are surely no white space: those of Unicode spaces begin with C2, E1, E2 or E3
 _SOLID = ~_SPACE & ~np.isin(_BYTE, [0xC2, 0xE1, 0xE2, 0xE3])
 _VALUES = np.arange(1, 257, dtype=np.uint64)
+_LOWER = np.where((_BYTE >= 65) & (_BYTE <= 90), _VALUES + np.uint64(32), _VALUES)
 
 
 def cut_pieces(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -54,11 +55,12 @@ class PieceEncoder:
     """Encodes texts piece by piece.
 
     ``encode`` turns new pieces into their ids, one piece after another, and
-    the number of ids of each.
+    the number of ids of each. With ``loose`` the tokenizer is one that ignores
+    case and the space before a word, so pieces that differ in these are one.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], loose: bool = False):
+        self.encode, self.loose = encode, loose
         self.forget()
 
     def forget(self) -> None:
@@ -95,7 +97,8 @@ class PieceEncoder:
             self.forget()
         edges = cut_pieces(data, begins)
         starts, ends = edges[:-1], edges[1:]
-        code, hashes = pd.factorize(run_hashes(data, starts, ends, _VALUES))
+        inner = starts + (data[starts] == 32) if self.loose else starts
+        code, hashes = pd.factorize(run_hashes(data, inner, ends, _LOWER if self.loose else _VALUES))
         first = np.zeros(len(hashes), np.int64)
         first[code[::-1]] = np.arange(len(code))[::-1]
         raw = data.tobytes()

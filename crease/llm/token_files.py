@@ -52,7 +52,7 @@ def text_encoder(tokenizer: str) -> PieceEncoder:
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter((k for ids in found for k in ids), np.uint32, int(sizes.sum())), sizes
 
-    return PieceEncoder(encode)
+    return PieceEncoder(encode, loose=True)
 
 
 def _serialized(tokenizer: str, end: int, width: str, dictionary: bytes | None):
