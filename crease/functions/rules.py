@@ -22,9 +22,9 @@ RESULT_LIMIT = 20
 EXTRA_TYPE_LIMIT = 50
 
 # An integer literal: optional minus and digits, nothing else.
-INTEGER_LITERAL = r"^-?[0-9]+$"
+INTEGER_LITERAL = r"^-?[0-9]+\z"
 # A calendar date written yyyy-MM-dd.
-DATE_LITERAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_LITERAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def bad_integer(value: Column) -> Column:

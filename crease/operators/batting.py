@@ -88,8 +88,9 @@ def strike_rates(store: Store, year: int = 2019, k: int = 20) -> DataFrame:
 def strike_rates_by_year(store: Store, k: int = 20) -> DataFrame:
     """The ``k`` highest strike rates of every year, ranked within the year.
 
-    The position filter lets Spark keep each year's best ``k`` inside every
-    task before the window's shuffle.
+    The position filter stands directly above its window, so Spark keeps only
+    each year's best ``k`` in every task before the shuffle. Ranks are computed
+    on the kept rows: every batter with a higher rate is among them.
     """
     totals = (batting_totals(store).where(F.col("year").isNotNull())
               .withColumn("strike_rate", strike_rate()))
@@ -97,8 +98,8 @@ def strike_rates_by_year(store: Store, k: int = 20) -> DataFrame:
     ranked = Window.partitionBy("year").orderBy(_rate_order())
     return (totals
             .withColumn("position", F.row_number().over(ordered))
-            .withColumn("rank", F.rank().over(ranked).cast("bigint"))
             .where(F.col("position") <= k)
+            .withColumn("rank", F.rank().over(ranked).cast("bigint"))
             .select("name", "year", "runs", "atbat", "strike_rate", "rank"))
 
 
@@ -151,7 +152,7 @@ def bowling_figures(store: Store) -> DataFrame:
                   .groupBy("bowler_id", "match_year")
                   .agg(F.count(F.lit(1)).alias("balls"),
                        F.sum(F.when(F.coalesce(F.col("illegal"), F.lit(False)), 0).otherwise(1)).alias("legal_balls"),
-                       F.sum(F.coalesce(F.col("runs_batter"), F.lit(0))
+                       F.sum(F.coalesce(F.col("runs_batter").cast("bigint"), F.lit(0))
                              + F.coalesce(F.col("runs_extras"), F.lit(0))
                              - F.coalesce(F.col("fielding_runs"), F.lit(0))).alias("runs_conceded"),
                        F.sum(F.coalesce(F.col("wickets"), F.lit(0))).alias("wickets")))

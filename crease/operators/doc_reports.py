@@ -100,7 +100,7 @@ def runs_mismatch(docs: DataFrame) -> DataFrame:
     balls = normalize._ball_rows(docs)
     extras_sum = F.aggregate(
         F.coalesce(F.map_values(F.col("d.extras")), F.array().cast("array<string>")),
-        F.lit(0), lambda acc, v: acc + F.coalesce(rules.as_int(v), F.lit(0)))
+        F.lit(0).cast("bigint"), lambda acc, v: acc + F.coalesce(rules.as_int(v), F.lit(0)))
     total = rules.as_int(F.col("d.runs.total"))
     rows = balls.select(
         "source", *[F.col(c).cast("int").alias(c) for c in ("innings_pos", "over_pos", "ball_pos")],
@@ -109,7 +109,7 @@ def runs_mismatch(docs: DataFrame) -> DataFrame:
         extras_sum.alias("extras_sum"), total.alias("runs_total"))
     return rows.where((F.col("runs_extras") != F.col("extras_sum"))
                       | (F.col("runs_total").isNotNull()
-                         & (F.col("runs_total") != F.col("runs_batter") + F.col("runs_extras"))))
+                         & (F.col("runs_total") != F.col("runs_batter").cast("bigint") + F.col("runs_extras"))))
 
 
 def unresolved_names(docs: DataFrame) -> DataFrame:

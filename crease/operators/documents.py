@@ -76,10 +76,30 @@ def _one_object(text: Column, doc: Column) -> Column:
     return F.coalesce(shaped & single & syntax_ok, F.lit(False))
 
 
+def _last_value_counts(doc: Column) -> Column:
+    """The document with one entry for each key of its JSON objects that are read as maps.
+
+    The parser keeps every occurrence of a repeated key; as in JSON readers the
+    last one counts (``spark.sql.mapKeyDedupPolicy`` is ``LAST_WIN`` here).
+    """
+    def once(entries: Column) -> Column:
+        return F.map_from_entries(F.map_entries(entries))
+
+    def ball(d: Column) -> Column:
+        return F.when(d["extras"].isNull(), d).otherwise(d.withField("extras", once(d["extras"])))
+
+    def over(o: Column) -> Column:
+        return o.withField("deliveries", F.transform(o["deliveries"], ball))
+
+    innings = F.transform(doc["innings"], lambda i: i.withField("overs", F.transform(i["overs"], over)))
+    return F.when(doc["info"].isNull(), doc).otherwise(
+        doc.withField("info.players", once(doc["info"]["players"]))).withField("innings", innings)
+
+
 def parse_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``doc`` (the parsed document) and ``parsed`` (exactly one JSON object)."""
     doc = F.from_json(F.col(text_col), DOCUMENT_SCHEMA, PARSE_OPTIONS)
-    return (docs.withColumn("doc", doc)
+    return (docs.withColumn("doc", doc).withColumn("doc", _last_value_counts(F.col("doc")))
             .withColumn("parsed", _one_object(F.col(text_col), F.col("doc"))))
 
 
@@ -119,7 +139,7 @@ def _exists(values: Column, predicate) -> Column:
 def _missing(doc: Column) -> Column:
     """True when a required field is absent, null or of the wrong JSON type."""
     info = doc["info"]
-    top = (info.isNull() | doc["innings"].isNull() | info["outcome"].isNull()
+    top = (doc["_corrupt_record"].isNotNull() | info.isNull() | doc["innings"].isNull() | info["outcome"].isNull()
            | info["teams"].isNull() | info["players"].isNull() | info["dates"].isNull()
            | (F.size(info["dates"]) == 0))
     innings = _exists(doc["innings"], lambda i: i.isNull() | i["team"].isNull() | i["overs"].isNull())

@@ -109,7 +109,7 @@ def innings_totals(store: Store) -> DataFrame:
                 .join(wickets, "id", "left")
                 .groupBy("over_id")
                 .agg(F.count(F.lit(1)).alias("balls"),
-                     F.sum(F.coalesce(F.col("runs_batter"), F.lit(0))
+                     F.sum(F.coalesce(F.col("runs_batter").cast("bigint"), F.lit(0))
                            + F.coalesce(F.col("runs_extras"), F.lit(0))).alias("runs"),
                      F.sum(F.coalesce(F.col("wickets"), F.lit(0))).alias("wickets")))
     per_innings = (store.table("db_overs", "id", "inning_id")

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from crease.operators import documents, normalize
-from crease.session import new_work_dir
+from crease.session import new_work_dir, path_exists
 from crease.sources.store import Store
 
 # Number of hash buckets of source paths the stored tables are partitioned by.
@@ -159,6 +159,18 @@ def status_from_stage(staged: DataFrame) -> DataFrame:
     return staged.select(*STATUS_COLUMNS, "modified", bucket_of().alias("bucket"))
 
 
+def pending_path(target: str) -> str:
+    return f"{target.rstrip('/')}/_load/pending"
+
+
+PENDING_SCHEMA = "scratch string, path string, how string"
+
+
+def write_pending(spark: SparkSession, target: str, entries: list[tuple[str, str, str]]) -> None:
+    """Record the copies a merge still has to make; an empty list when there are none."""
+    spark.createDataFrame(entries, PENDING_SCHEMA).coalesce(1).write.mode("overwrite").parquet(pending_path(target))
+
+
 def _write_state(spark: SparkSession, target: str, state: str, digest: str, staged: str = "") -> None:
     row = [(state, digest, staged, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
     (spark.createDataFrame(row, "state string, fingerprint string, staged string, written timestamp_ntz")
@@ -167,11 +179,10 @@ def _write_state(spark: SparkSession, target: str, state: str, digest: str, stag
 
 def read_state(spark: SparkSession, target: str) -> tuple[str, str] | None:
     """``(state, fingerprint)`` of the load under ``target``, or None when there is none."""
-    try:
-        row = spark.read.parquet(_state_path(target)).first()
-    except Exception:  # no load has been started under target
+    if not path_exists(spark, _state_path(target)):
         return None
-    return (row["state"], row["fingerprint"]) if row else None
+    row = spark.read.parquet(_state_path(target)).first()
+    return row["state"], row["fingerprint"]
 
 
 def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -208,6 +219,8 @@ def load(spark: SparkSession, docs: DataFrame, target: str,
     if digest is not None and read_state(spark, target) == ("complete", digest):
         return read_status(spark, target)
     _write_state(spark, target, "loading", digest or "")
+    if path_exists(spark, pending_path(target)):
+        write_pending(spark, target, [])  # an unfinished merge must not overwrite this load
     staged, folder = stage(spark, docs, unreadable)
     write_tables(tables_from_stage(staged), target)
     write_partitioned(status_from_stage(staged), status_path(target))
@@ -243,15 +256,30 @@ def read_tables(spark: SparkSession, target: str) -> Store:
                                         for name in MATCH_TABLES})
 
 
+def add_stage(spark: SparkSession, target: str, folder: str) -> None:
+    """Note that documents staged in ``folder`` are merged into the load.
+
+    The load then no longer stands for its original input, so loading that
+    again writes all tables again.
+    """
+    folders = spark.read.parquet(_state_path(target)).first()["staged"]
+    _write_state(spark, target, "complete", "", f"{folders}\n{folder}")
+
+
 def read_stage(spark: SparkSession, target: str) -> DataFrame:
-    """The staged documents the complete load under ``target`` was written from."""
+    """The staged documents whose rows the stored tables hold now, merged ones included."""
     _require_complete(spark, target)
-    return spark.read.parquet(spark.read.parquet(_state_path(target)).first()["staged"])
+    folders = spark.read.parquet(_state_path(target)).first()["staged"].split("\n")
+    current = live_rows(spark.read.schema(STATUS_SCHEMA).parquet(status_path(target))).select("source", "modified")
+    staged = spark.read.parquet(*folders)
+    # a merge that was prepared twice has staged the same version twice
+    return staged.join(current, ["source", "modified"], "left_semi").dropDuplicates(["source"]) if len(folders) > 1 else staged
 
 
 def multiset_digest(df: DataFrame) -> tuple:
     """Row count and two order-independent sums of row hashes: equal multisets give equal digests."""
-    cols = [F.col(c) for c in df.columns]
+    # hashes skip nulls, so which columns are null is hashed as well
+    cols = [F.col(c) for c in df.columns] + [F.col(c).isNull() for c in df.columns]
     row = df.select(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from crease.operators import normalize
 from crease.plans import load as loader
-from crease.session import new_work_dir
+from crease.session import new_work_dir, path_exists
 
 
 def newest_versions(docs: DataFrame) -> DataFrame:
@@ -67,32 +67,21 @@ def _apply(spark: SparkSession, scratch: str, path: str, how: str) -> None:
         df.write.mode("overwrite").parquet(path)
 
 
-def _journal_path(target: str) -> str:
-    return f"{target.rstrip('/')}/_load/pending"
-
-
-JOURNAL_SCHEMA = "scratch string, path string, how string"
-
-
-def _write_journal(spark: SparkSession, target: str, entries: list[tuple[str, str, str]]) -> None:
-    spark.createDataFrame(entries, JOURNAL_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        _journal_path(target))
-
-
 def finish_pending(spark: SparkSession, target: str) -> None:
     """Apply a merge whose journal was written but not cleared (the merge stopped part way).
 
     Every entry copies a finished scratch folder over its destination, so
     applying an entry again gives the same result.
     """
-    try:
-        entries = spark.read.schema(JOURNAL_SCHEMA).parquet(_journal_path(target)).collect()
-    except Exception:  # no merge has run under target yet
+    if not path_exists(spark, loader.pending_path(target)):
+        return
+    entries = spark.read.schema(loader.PENDING_SCHEMA).parquet(loader.pending_path(target)).collect()
+    if not entries:
         return
     with ThreadPoolExecutor(max_workers=loader.CONCURRENT_WRITES) as pool:
         for future in [pool.submit(_apply, spark, e["scratch"], e["path"], e["how"]) for e in entries]:
             future.result()
-    _write_journal(spark, target, [])
+    loader.write_pending(spark, target, [])
 
 
 @dataclass(frozen=True)
@@ -125,7 +114,11 @@ def _totals_path(target: str, report: IncrementalReport) -> str:
 
 
 def start_report(spark: SparkSession, target: str, report: IncrementalReport) -> None:
-    """Build a report's stored contributions and totals from the complete load under ``target``."""
+    """Build a report's stored contributions and totals from the documents stored under ``target``.
+
+    A report can be started at any time, also after merges. The totals are
+    written last, so a start that stopped part way is done again.
+    """
     staged = loader.read_stage(spark, target)
     contrib = _contributions(staged, report)
     loader.write_partitioned(contrib, _contrib_path(target, report))
@@ -181,12 +174,15 @@ def merge(spark: SparkSession, target: str, docs: DataFrame,
     counted twice. Returns the number of sources replaced or added.
     """
     finish_pending(spark, target)
+    for report in reports:
+        if not path_exists(spark, _totals_path(target, report)):
+            start_report(spark, target, report)
     stored = loader.live_rows(spark.read.schema(loader.STATUS_SCHEMA).parquet(loader.status_path(target))).select(
         "source", F.col("modified").alias("stored_modified"))
     updates = (newest_versions(docs).join(stored, "source", "left")
                .where(F.col("stored_modified").isNull() | (F.col("modified") > F.col("stored_modified")))
                .select("source", "modified", "text"))
-    staged, _ = loader.stage(spark, updates)
+    staged, folder = loader.stage(spark, updates)
     replaced = staged.select("source", loader.bucket_of().alias("bucket"))
     buckets = sorted(r["bucket"] for r in replaced.select("bucket").distinct().collect())
     if not buckets:
@@ -200,7 +196,8 @@ def merge(spark: SparkSession, target: str, docs: DataFrame,
     with ThreadPoolExecutor(max_workers=loader.CONCURRENT_WRITES) as pool:
         futures = [pool.submit(prepare_buckets, spark, path, rows, replaced, buckets) for path, rows in targets]
         entries += [future.result() for future in futures]
-    _write_journal(spark, target, entries)
+    loader.add_stage(spark, target, folder)
+    loader.write_pending(spark, target, entries)
     finish_pending(spark, target)
     return replaced.count()
 

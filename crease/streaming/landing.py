@@ -24,6 +24,7 @@ from crease.plans import load as loader
 from crease.plans import merge
 
 LISTING_SCHEMA = "path string, feed string, modified timestamp_ntz, body string"
+EMPTY = "empty"
 DOCS_SCHEMA = "source string, modified timestamp_ntz, text string"
 
 
@@ -35,11 +36,17 @@ def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -
 
 
 def ensure_store(spark: SparkSession, target: str, reports: Sequence[merge.IncrementalReport] = ()) -> None:
-    """Create an empty complete load (and empty report totals) under ``target`` if there is none."""
-    if loader.read_state(spark, target) is None or loader.read_state(spark, target)[0] != "complete":
-        loader.load(spark, spark.createDataFrame([], DOCS_SCHEMA), target)
-        for report in reports:
-            merge.start_report(spark, target, report)
+    """Create an empty complete load and the reports under ``target`` where there are none.
+
+    A load that was begun but not finished is never replaced: its documents
+    would be lost. Only an empty one that this function began is done again.
+    """
+    state = loader.read_state(spark, target)
+    if state is None or state == ("loading", EMPTY):
+        loader.load(spark, spark.createDataFrame([], DOCS_SCHEMA), target, digest=EMPTY)
+    elif state[0] != "complete":
+        raise RuntimeError(f"the load under {target} did not finish; run it again before streaming into it")
+    merge.merge(spark, target, spark.createDataFrame([], DOCS_SCHEMA), reports)
 
 
 def stream_load(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str,

@@ -8,7 +8,7 @@ import datetime
 import json
 import re
 
-INT_RE = re.compile(r"^-?[0-9]+$")
+INT_RE = re.compile(r"^-?[0-9]+\Z")
 def txt(v):
     if v is None: return None
     if isinstance(v, bool): return "true" if v else "false"
@@ -29,7 +29,7 @@ def long_(v, n):
 def bad_date(v):
     if v is None: return False
     s = txt(v)
-    if not re.match(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", s): return True
+    if not re.match(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\Z", s): return True
     try: datetime.date(int(s[:4]), int(s[5:7]), int(s[8:10])); return False
     except ValueError: return True
 
