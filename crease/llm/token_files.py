@@ -21,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,12 @@ SEGMENT_BYTES = 4 << 20
 SEGMENT = "part long, number long, tokens long, doc_ids array<long>, content binary"
 
 
+@lru_cache(maxsize=1)
 def text_encoder(tokenizer: str) -> PieceEncoder:
-    """Encodes texts with a tokenizer given as JSON; special tokens in a text are ordinary text."""
+    """Encodes texts with a tokenizer given as JSON; special tokens in a text are ordinary text.
+
+    A Python worker keeps its encoder, so later tasks know the pieces of earlier ones.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     model = Tokenizer.from_str(tokenizer)
     model.encode_special_tokens = True
