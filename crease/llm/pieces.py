@@ -11,7 +11,7 @@ import pyarrow as pa
 from crease.llm.shingles import run_hashes
 
 PART_BYTES = 1 << 23
-KNOWN = 1_500_000   # distinct pieces remembered by a task before it starts anew
+KNOWN = 700_000   # distinct pieces remembered by a task before it starts anew
 
 _BYTE = np.arange(256)
 _SPACE = (_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13))
