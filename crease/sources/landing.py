@@ -60,7 +60,8 @@ def duplicate_documents(current: DataFrame) -> DataFrame:
     """Current documents whose text is byte-identical to another current document's.
 
     Documents are grouped by the SHA-256 digest of their text; a group's key
-    is its smallest path. Only digests and paths are shuffled.
+    is its smallest path. Choosing each path's newest version shuffles the texts;
+    the grouping itself only moves digests and paths.
     """
     keyed = current.select("source", F.struct(body_digest("text"), F.length("text")).alias("digest"))
     groups = (keyed.groupBy("digest")
