@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import batting, doc_reports, documents, normalize, records, store_checks, summaries
+from crease.operators import batting, doc_reports, documents, normalize, records, scorecards, store_checks, summaries
 from crease.session import apply_job_settings
-from crease.plans import adhoc
+from crease.plans import adhoc, by_year, history
 from crease.plans import load as loader
 from crease.plans import merge
 from crease.session import new_work_dir
@@ -205,7 +205,7 @@ def redelivered_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.duplicate_documents(landing.current_documents(_listing(spark, data_dir)))
+    return landing.duplicate_documents(_listing(spark, data_dir))
 
 
 def document_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,6 +244,14 @@ def unresolved_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return doc_reports.unresolved_names(_prepared(spark, data_dir))
 
 
+def batting_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecards.batting_scorecards(_prepared(spark, data_dir))
+
+
+def result_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecards.result_mismatch(_prepared(spark, data_dir))
+
+
 def flatten_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.matches(_prepared(spark, data_dir)).select(
         "source", "event_name", "match_number", "match_type", "venue", "city", "match_date",
@@ -352,6 +360,26 @@ def write_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded_counts(spark, target, loader.ALL_TABLES)
 
 
+def column_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = new_work_dir(spark, "store")
+    load_match_docs(spark, data_dir, target)
+    return loader.column_fill(spark, target)
+
+
+def store_by_year(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the landing folder into tables divided by year of play; report the rows of each year."""
+    target = target or new_work_dir(spark, "years")
+    by_year.load_by_year(spark, _current(spark, data_dir), target)
+    return by_year.rows_by_year(by_year.read_by_year(spark, target))
+
+
+def load_status_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Add all landed versions to the history of load statuses under ``path`` and read it."""
+    path = path or new_work_dir(spark, "history")
+    history.add_versions(spark, _versions(spark, data_dir), path)
+    return history.read_history(spark, path)
+
+
 def store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_work_dir(spark, "store")
     docs = _current(spark, data_dir)
@@ -386,10 +414,13 @@ def nightly_refresh(spark: SparkSession, data_dir: str, target: str | None = Non
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _listing(spark, data_dir).select(F.col("path").alias("source"), "modified", F.col("body").alias("text"))
+
+
 def upsert_redelivered_docs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replay every landed version in order, merging re-deliveries; report the re-delivered paths."""
-    versions = _listing(spark, data_dir).select(
-        F.col("path").alias("source"), "modified", F.col("body").alias("text"))
+    versions = _versions(spark, data_dir)
     target = target or new_work_dir(spark, "store")
     merge.replay_versions(spark, versions, target)
     redelivered = (versions.groupBy("source")

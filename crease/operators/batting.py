@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.operators.bands import rank_in_bands
 from crease.sources.store import Store, linked_balls, over_matches
 
 # Dismissal kinds not credited to the bowler.
@@ -65,8 +66,9 @@ def _rate_order():
 def strike_rate_ranks(store: Store, year: int = 2019) -> DataFrame:
     """Every batter of one year with runs, balls, strike rate and rank; ties share a rank."""
     totals = batting_totals(store, year).withColumn("strike_rate", strike_rate())
-    window = Window.partitionBy("year").orderBy(_rate_order())
-    return totals.withColumn("rank", F.rank().over(window).cast("bigint")).select(
+    # unknown rates come before all others
+    band = -F.coalesce(F.floor("strike_rate"), F.lit(1 << 40))
+    return rank_in_bands(totals, ["year"], band, F.rank(), [_rate_order()]).select(
         "name", "year", "runs", "atbat", "strike_rate", "rank")
 
 
@@ -106,12 +108,15 @@ def strike_rates_by_year(store: Store, k: int = 20) -> DataFrame:
 def approx_distinct_batters(store: Store, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct batter names per year (HyperLogLog++, about 1% standard error).
 
-    Each task keeps one fixed-size sketch per year, so the cost does not grow
-    with the number of distinct names.
+    Balls are reduced to players and years before names are looked up; repeated
+    rows change no distinct count and are not removed. Each task keeps one
+    fixed-size sketch per year.
     """
-    balls = ball_by_ball(store).where(F.col("match_year").isNotNull())
-    return balls.groupBy(F.col("match_year").alias("year")).agg(
-        F.approx_count_distinct("batter_name", relative_error).cast("double").alias("distinct_batters"))
+    overs = over_matches(store).where(F.col("match_year").isNotNull()).select("over_id", "match_year")
+    batters = (store.raw("db_deliveries").select("over_id", F.col("batter_id").alias("id")).join(overs, "over_id")
+               .select("id", F.col("match_year").alias("year")).distinct())
+    return batters.join(store.raw("db_players").select("id", "name"), "id").groupBy("year").agg(
+        F.approx_count_distinct("name", relative_error).cast("double").alias("distinct_batters"))
 
 
 def approx_strike_rate_quantiles(store: Store, accuracy: int = 100_000) -> DataFrame:

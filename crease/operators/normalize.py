@@ -177,7 +177,7 @@ def innings(docs: DataFrame) -> DataFrame:
 
 def _over_rows(docs: DataFrame) -> DataFrame:
     return _innings_rows(docs).select(
-        "source", "match_year", "_roster", "innings_pos",
+        "source", "match_year", "_roster", "innings_pos", F.col("inn.team").alias("team"),
         F.posexplode(_empty_if_null(F.col("inn.overs"))).alias("over_pos", "ov"))
 
 
@@ -192,7 +192,7 @@ def overs(docs: DataFrame) -> DataFrame:
 
 def _ball_rows(docs: DataFrame) -> DataFrame:
     return _over_rows(docs).select(
-        "source", "match_year", "_roster", "innings_pos", "over_pos",
+        "source", "match_year", "_roster", "innings_pos", "team", "over_pos",
         F.posexplode(_empty_if_null(F.col("ov.deliveries"))).alias("ball_pos", "d"))
 
 

@@ -22,6 +22,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.operators.bands import rank_in_bands
 from crease.sources.store import Store, match_year, year_bounds
 
 DEFAULT_EXCLUDED_METHODS = ("D/L",)
@@ -146,7 +147,8 @@ def _ranked(records: DataFrame, partition: list[str]) -> DataFrame:
 
 def team_rank_by_year(store: Store, methods: Iterable[str] = DEFAULT_EXCLUDED_METHODS) -> DataFrame:
     """Every win record numbered within its year and gender by rounded percentage, then wins."""
-    return _ranked(win_records(store, methods, ordered=False), ["year", "gender"])
+    return rank_in_bands(win_records(store, methods, ordered=False), ["year", "gender"], -F.col("winning_percentage"),
+                         F.row_number(), [F.desc("wins"), F.asc("name")])
 
 
 def best_teams(store: Store, year: int = 2019,

@@ -12,11 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crease.sources.store import STORE_TABLES, Store
 
-# An example statement: matches, first and last date per venue.
+# An example statement over all tables: what was played at each venue.
 EXAMPLE_STATEMENT = """
-SELECT venue, count(*) AS matches, min(match_date) AS first_date, max(match_date) AS last_date
-FROM db_matches
-GROUP BY venue
+WITH balls AS (
+  SELECT i.matches_id, count(*) AS balls, count(DISTINCT o.id) AS overs, count(DISTINCT p.name) AS batters,
+         sum(d.runs_batter + d.runs_extras) AS runs, sum(w.wickets) AS wickets, sum(x.extras) AS extras
+  FROM db_deliveries d
+  JOIN db_overs o ON o.id = d.over_id
+  JOIN db_innings i ON i.id = o.inning_id
+  LEFT JOIN db_players p ON p.id = d.batter_id
+  LEFT JOIN (SELECT delivery_id, count(*) AS wickets FROM db_wickets GROUP BY delivery_id) w ON w.delivery_id = d.id
+  LEFT JOIN (SELECT delivery_id, sum(count) AS extras FROM db_extras GROUP BY delivery_id) x ON x.delivery_id = d.id
+  GROUP BY i.matches_id
+)
+SELECT m.venue, count(*) AS matches, min(m.match_date) AS first_date, max(m.match_date) AS last_date,
+       count(t.name) AS decided, count(r.matches_id) AS by_method,
+       sum(b.balls) AS balls, sum(b.overs) AS overs, max(b.batters) AS most_batters,
+       sum(b.runs) AS runs, sum(b.wickets) AS wickets, sum(b.extras) AS extras
+FROM db_matches m
+LEFT JOIN db_teams t ON t.id = m.winner_id
+LEFT JOIN (SELECT DISTINCT matches_id FROM db_outcomes WHERE method IS NOT NULL) r ON r.matches_id = m.id
+LEFT JOIN balls b ON b.matches_id = m.id
+GROUP BY m.venue
 """
 
 

@@ -1,0 +1,66 @@
+"""Match tables stored by year of play, so that a report on one year reads that year's rows alone.
+
+Every load writes its tables to a folder of its own, partitioned by
+``match_year``, and names that folder in the table ``loads`` as its last step.
+Readers follow the newest name: they see the earlier load until then and never
+a mixture, and a stopped load leaves nothing that is read. Folders of earlier
+loads stay for readers that still use them.
+"""
+
+from __future__ import annotations
+
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crease.operators import normalize
+from crease.plans import load as loader
+from crease.session import path_exists
+from crease.sources.store import Store
+
+
+def _newest(spark: SparkSession, target: str) -> tuple[int, str | None]:
+    """Number and folder of the newest complete load; 0 and None before the first."""
+    if not path_exists(spark, f"{target}/loads"):
+        return 0, None
+    row = spark.read.schema("number long, folder string").parquet(f"{target}/loads").orderBy(F.desc("number")).first()
+    return (row["number"], row["folder"]) if row else (0, None)
+
+
+def load_by_year(spark: SparkSession, docs: DataFrame, target: str) -> None:
+    """Load ``docs`` (``source, modified, text``) and replace the tables of every year under ``target``."""
+    staged, _ = loader.stage(spark, docs)
+    prepared = normalize.prepare(staged.where(F.col("status") == "accepted"))
+    folder = f"tables-{uuid.uuid4().hex[:12]}"
+
+    def write(name: str) -> None:
+        table = loader.declared(normalize.TABLES[name][0](prepared), name, "match_year")
+        table.hint("rebalance", "match_year").write.partitionBy("match_year").parquet(f"{target}/{folder}/{name}")
+
+    with ThreadPoolExecutor(max_workers=loader.CONCURRENT_WRITES) as pool:
+        list(pool.map(write, normalize.TABLES))
+    number = _newest(spark, target)[0] + 1
+    spark.createDataFrame([(number, folder)], "number long, folder string").coalesce(1).write.mode("append").parquet(f"{target}/loads")
+
+
+def read_by_year(spark: SparkSession, target: str, year: int | None = None) -> Store:
+    """The newest load as a store for all reports; with ``year``, its tables read that year's files alone."""
+    folder = _newest(spark, target)[1]
+    if folder is None:
+        raise RuntimeError(f"no complete load under {target}")
+    store = Store.loaded(spark, f"{target}/{folder}", {
+        f"db_{name}": f"{loader.STORED_SCHEMAS[name]}, match_year int" for name in loader.MATCH_TABLES})
+    return store if year is None else replace(store, only=f"match_year = {year:d}")
+
+
+def rows_by_year(store: Store) -> DataFrame:
+    """Stored rows of each table and year."""
+    counts = [store.raw(f"db_{name}").groupBy("match_year").agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "match_year", "row_count") for name in loader.MATCH_TABLES]
+    found = counts[0]
+    for part in counts[1:]:
+        found = found.unionByName(part)
+    return found

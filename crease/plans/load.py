@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,10 +64,10 @@ STORED_SCHEMAS = {
     "wickets": "id string, delivery_id string, player_out_id string, kind string, source string",
     "extras": "id string, delivery_id string, extra_type string, count int, source string",
     "rejects": "source string, modified timestamp_ntz, reasons array<string>, text string",
-    "meta": "match_id string, data_version string, created date, revision int, source string",
-    "officials": "match_id string, role string, name string, source string",
-    "registry": "match_id string, name string, identifier string, source string",
-    "outcome": "match_id string, kind string, detail string, source string",
+    "meta": "data_version string, created date, revision int, source string",
+    "officials": "id string, name string, source string",
+    "registry": "id string, person_id string, player_id string, source string",
+    "outcome": "id string, matches_id string, winner_id string, by_wickets int, source string",
 }
 
 STATUS_COLUMNS = ["source", "status", "reasons", "innings", "overs", "deliveries", "wickets", "extras"]
@@ -134,13 +135,16 @@ def stage(spark: SparkSession, docs: DataFrame, unreadable: DataFrame | None = N
     return spark.read.parquet(folder), folder
 
 
-def _conform(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns of ``name`` with their declared types, plus ``bucket``."""
-    spark = df.sparkSession
-    declared = spark.createDataFrame([], STORED_SCHEMAS[name]).schema
+def declared(df: DataFrame, name: str, *more: str) -> DataFrame:
+    """The declared columns of the table ``name`` with their declared types, and ``more`` columns."""
+    schema = df.sparkSession.createDataFrame([], STORED_SCHEMAS[name]).schema
     cols = [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in declared.fields]
-    return df.select(*cols).withColumn("bucket", bucket_of())
+            for f in schema.fields]
+    return df.select(*cols, *more)
+
+
+def _conform(df: DataFrame, name: str) -> DataFrame:
+    return declared(df, name).withColumn("bucket", bucket_of())
 
 
 def tables_from_stage(staged: DataFrame) -> dict[str, DataFrame]:
@@ -303,6 +307,17 @@ def roundtrip_report(spark: SparkSession, target: str, written: dict[str, DataFr
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read bigint, identical boolean")
 
 
+def column_fill(spark: SparkSession, target: str) -> DataFrame:
+    """Per declared column of every stored table but the rejects: rows, and rows that hold a value."""
+    parts = []
+    for name in MATCH_TABLES + DECLARED_EMPTY:
+        table = read_table(spark, target, name).drop("source")
+        counts = table.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in table.columns])
+        parts.append(counts.select(F.lit(name).alias("table_name"), F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column"), F.col("_rows").alias("row_count"), F.col(c).alias("filled")) for c in table.columns]))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def id_report(spark: SparkSession, target: str) -> DataFrame:
     """Per match table: rows, distinct ids and rows whose parent id names no parent row."""
     parts = []

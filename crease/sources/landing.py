@@ -56,14 +56,15 @@ def redelivered_paths(listing: DataFrame) -> DataFrame:
                     (F.col("first_digest") != F.col("last_digest")).alias("body_changed")))
 
 
-def duplicate_documents(current: DataFrame) -> DataFrame:
+def duplicate_documents(listing: DataFrame) -> DataFrame:
     """Current documents whose text is byte-identical to another current document's.
 
     Documents are grouped by the SHA-256 digest of their text; a group's key
-    is its smallest path. Choosing each path's newest version shuffles the texts;
-    the grouping itself only moves digests and paths.
+    is its smallest path. Texts are hashed as they are read, so only digests
+    and paths are shuffled.
     """
-    keyed = current.select("source", F.struct(body_digest("text"), F.length("text")).alias("digest"))
+    keyed = (listing.select("path", "modified", F.struct(body_digest(), F.length("body")).alias("digest"))
+             .groupBy(F.col("path").alias("source")).agg(F.max_by("digest", "modified").alias("digest")))
     groups = (keyed.groupBy("digest")
               .agg(F.count(F.lit(1)).alias("copies"), F.min("source").alias("group_key"))
               .where(F.col("copies") > 1))

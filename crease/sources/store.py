@@ -37,6 +37,8 @@ class Store:
     layout: tuple[tuple[str, str], ...] = ()
     # Declared schema of each table, for folders that may hold no file yet.
     schemas: tuple[tuple[str, str], ...] = ()
+    # Condition on every row that is read, such as one year's partition.
+    only: str | None = None
 
     @classmethod
     def loaded(cls, spark: SparkSession, root: str, schemas: dict[str, str] | None = None) -> "Store":
@@ -62,15 +64,20 @@ class Store:
         if self.layout:
             # Loaded tables may hold one marker row per bucket left by a merge.
             df = df.where(F.col("source").isNotNull())
-        return df
+        return df if self.only is None else df.where(self.only)
+
+    @property
+    def repeated(self) -> frozenset[str]:
+        """Tables that may repeat a row; the loader's own tables hold every row once."""
+        return frozenset() if self.layout else REPEATED_ROW_TABLES
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """The table with repeated rows counted once, restricted to ``columns``."""
         df = self.raw(name)
         if columns:
-            wanted = list(dict.fromkeys(("id",) + columns)) if name in REPEATED_ROW_TABLES else list(columns)
+            wanted = list(dict.fromkeys(("id",) + columns)) if name in self.repeated else list(columns)
             df = df.select(*wanted)
-        if name in REPEATED_ROW_TABLES:
+        if name in self.repeated:
             df = df.dropDuplicates(["id"])
             if columns and "id" not in columns:
                 df = df.select(*columns)
@@ -122,5 +129,5 @@ def linked_balls(store: Store, *columns: str, years: int | None = None) -> DataF
     # Copies of a delivery row are equal in every column, so they are dropped
     # after the join: with a year filter only that year's balls are shuffled.
     balls = store.raw("db_deliveries").select(*dict.fromkeys(("id", "over_id", *columns)))
-    return (balls.join(over_matches(store, years), "over_id").drop("inning_id")
-            .dropDuplicates(["id"]))
+    linked = balls.join(over_matches(store, years), "over_id").drop("inning_id")
+    return linked.dropDuplicates(["id"]) if "db_deliveries" in store.repeated else linked
