@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crease.operators import batting, doc_reports, documents, normalize, records, scorecards, store_checks, summaries
 from crease.session import apply_job_settings
-from crease.plans import adhoc, by_year, history
+from crease.plans import adhoc, history
 from crease.plans import load as loader
 from crease.plans import merge
 from crease.session import new_work_dir
@@ -337,7 +337,10 @@ def reload_after_stop(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def _archive_docs(spark: SparkSession, data_dir: str):
-    expanded = _expanded(spark, data_dir)
+    # written once, so that members are parsed in tasks of their own and no archive is opened twice
+    folder = new_work_dir(spark, "members")
+    _expanded(spark, data_dir).write.parquet(folder)
+    expanded = spark.read.parquet(folder)
     docs = archives.members(expanded).select("source", "modified", "text")
     bad = archives.unreadable(expanded).select(F.col("path").alias("source"), "modified")
     return docs, bad
@@ -367,10 +370,10 @@ def column_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_by_year(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the landing folder into tables divided by year of play; report the rows of each year."""
-    target = target or new_work_dir(spark, "years")
-    by_year.load_by_year(spark, _current(spark, data_dir), target)
-    return by_year.rows_by_year(by_year.read_by_year(spark, target))
+    """Load the landing folder and report the stored rows of each year of play."""
+    target = target or new_work_dir(spark, "store")
+    load_match_docs(spark, data_dir, target)
+    return loader.rows_by_year(loader.read_tables(spark, target))
 
 
 def load_status_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -384,7 +387,7 @@ def store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_work_dir(spark, "store")
     docs = _current(spark, data_dir)
     loader.load(spark, docs, target)
-    written = loader.tables_from_stage(loader.read_stage(spark, target))
+    written = loader.tables_from(loader.read_documents(spark, target))
     return loader.roundtrip_report(spark, target, written)
 
 
@@ -406,11 +409,13 @@ def nightly_refresh(spark: SparkSession, data_dir: str, target: str | None = Non
         "best_teams": records.best_teams(store, year=2019),
         "strike_rates": batting.strike_rates(store, year=2019, k=20),
     }
-    for name, df in reports.items():
-        df.write.mode("overwrite").parquet(f"{target}/reports/{name}")
+    stored = loader.stored(spark, target)
+    batch = stored.new_batch()
+    written = {name: stored.write(batch, f"nightly_{name}", df) for name, df in reports.items()}
+    stored.commit(batch, [f"nightly_{name}" for name in reports], fresh=True)
     counts = [(name, loader.read_table(spark, target, name).count())
               for name in loader.MATCH_TABLES + ("rejects",)]
-    counts += [(name, spark.read.parquet(f"{target}/reports/{name}").count()) for name in reports]
+    counts += [(name, df.count()) for name, df in written.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -429,3 +434,12 @@ def upsert_redelivered_docs(spark: SparkSession, data_dir: str, target: str | No
                    .where(F.col("versions") > 1))
     return redelivered.join(loader.read_status(spark, target), "source").select(
         "source", "versions", "latest", "status", "reasons", "deliveries")
+
+
+def compact_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge every landed version, then write the current rows together; report what was seen and what replaced."""
+    target = target or new_work_dir(spark, "store")
+    merge.replay_versions(spark, _versions(spark, data_dir), target)
+    counts = loader.replaced_rows(spark, target)
+    merge.compact(spark, target)
+    return counts

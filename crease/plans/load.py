@@ -1,44 +1,31 @@
 """Load match documents into the stored match tables.
 
-A load parses every document once, writes the parsed documents to a staging
-folder under the cluster's shared folder, and writes all stored tables from
-that stage, so each table's job reads only the nested fields it needs and a
-lost executor re-reads staged files instead of re-parsing JSON.
-
-Stored layout under the target folder:
-
-* one folder per table (``matches`` ... ``extras``, ``rejects`` and the
-  declared but empty ``meta``, ``officials``, ``registry`` and ``outcome``),
-  partitioned by ``bucket``, a hash of the document's source path. A merge
-  rewrites only the buckets of the paths it touches.
-* ``_load/status``: one row per document with its status, reasons and the
-  rows it added to each child table.
-* ``_load/state``: ``loading`` while tables are being written, ``complete``
-  once all of them are, with a fingerprint of the input.
-
-Readers go through :func:`read_tables`, which refuses a load that is not
-complete: a stopped load is never seen half written, and running it again
-over the same input rewrites every table in full. A completed load over the
-same input is not written again.
+A load parses every document once and writes the parsed documents; all other
+tables are written from those, so each table's job reads only the nested fields
+it needs and a lost executor reads stored files instead of parsing JSON again.
+
+Every load writes a batch of its own and commits it last (see
+:mod:`crease.plans.batches`). Readers see the load before until then, a stopped
+load leaves nothing that is read, and running it again starts anew. A load that
+is complete for the same input is not written again.
+
+Match tables are divided by ``match_year``, the year of the match's first
+listed date, so that a report on one year reads that year's files alone.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from crease.operators import documents, normalize
-from crease.session import new_work_dir, path_exists
+from crease.plans.batches import Batches
 from crease.sources.store import Store
 
-# Number of hash buckets of source paths the stored tables are partitioned by.
-BUCKETS = 64
-
 MATCH_TABLES = ("matches", "teams", "outcomes", "players", "innings", "overs", "deliveries",
                 "wickets", "extras")
 DECLARED_EMPTY = ("meta", "officials", "registry", "outcome")
@@ -72,31 +59,20 @@ STORED_SCHEMAS = {
 
 STATUS_COLUMNS = ["source", "status", "reasons", "innings", "overs", "deliveries", "wickets", "extras"]
 STATUS_SCHEMA = ("source string, status string, reasons array<string>, innings int, overs int, "
-                 "deliveries int, wickets int, extras int, modified timestamp_ntz, bucket int")
+                 "deliveries int, wickets int, extras int, modified timestamp_ntz")
 
 UNREADABLE_ARCHIVE = "unreadable_archive"
 
-
-def bucket_of(source: str = "source"):
-    """The hash bucket of a source path."""
-    return F.pmod(F.xxhash64(F.col(source)), F.lit(BUCKETS)).cast("int")
-
-
-def live_rows(df: DataFrame) -> DataFrame:
-    """Stored rows without the bucket markers a merge leaves (rows whose ``source`` is null)."""
-    return df.where(F.col("source").isNotNull())
-
-
-def table_path(target: str, name: str) -> str:
-    return f"{target.rstrip('/')}/{name}"
-
-
-def _state_path(target: str) -> str:
-    return f"{target.rstrip('/')}/_load/state"
+# Table writes submitted to the cluster at the same time. Each write is its
+# own Spark job; running several at once keeps executors busy while small
+# tables finish, and large tables share the cluster through the scheduler.
+CONCURRENT_WRITES = 4
 
 
-def status_path(target: str) -> str:
-    return f"{target.rstrip('/')}/_load/status"
+def stored(spark: SparkSession, target: str) -> Batches:
+    """What is committed under ``target`` now."""
+    schemas = {name: schema + ", match_year int" * (name in MATCH_TABLES) for name, schema in STORED_SCHEMAS.items()}
+    return Batches(spark, target, schemas | {"status": STATUS_SCHEMA})
 
 
 def fingerprint(docs: DataFrame) -> str:
@@ -108,31 +84,31 @@ def fingerprint(docs: DataFrame) -> str:
     return f"{row['n']}:{row['h1']}:{row['h2']}"
 
 
-def stage(spark: SparkSession, docs: DataFrame, unreadable: DataFrame | None = None) -> DataFrame:
-    """Parse and validate ``docs`` (``source, modified, text``) once and write the result.
+def checked(docs: DataFrame, unreadable: DataFrame | None = None) -> DataFrame:
+    """Parse and validate ``docs`` (``source, modified, text`` and, if known, ``feed``).
 
-    Returns the staged rows read back, and the staging folder: ``source, modified, status, reasons``,
-    the five counts, ``doc`` for accepted and ``text`` for rejected documents.
-    ``unreadable`` rows (``source, modified``) are archives that could not be
-    opened; they are staged as rejected with reason ``unreadable_archive``.
+    Returns ``source, modified, feed, status, reasons``, the five counts, ``doc``
+    for accepted and ``text`` for rejected documents. ``unreadable`` rows
+    (``source, modified``) are archives that could not be opened; they are
+    rejected with reason ``unreadable_archive``.
     """
+    if "feed" not in docs.columns:
+        docs = docs.withColumn("feed", F.lit(None).cast("string"))
     validated = documents.validate(documents.parse_documents(docs))
     accepted = F.col("status") == "accepted"
-    staged = validated.select(
-        "source", "modified", "status", "reasons", *documents.load_counts(),
+    found = validated.select(
+        "source", "modified", "feed", "status", "reasons", *documents.load_counts(),
         F.when(accepted, F.col("doc")).alias("doc"),
         F.when(~accepted, F.col("text")).alias("text"))
     if unreadable is not None:
         zero = F.lit(0).cast("int")
-        staged = staged.unionByName(unreadable.select(
-            "source", "modified", F.lit("rejected").alias("status"),
+        found = found.unionByName(unreadable.select(
+            "source", "modified", F.lit(None).cast("string").alias("feed"), F.lit("rejected").alias("status"),
             F.array(F.lit(UNREADABLE_ARCHIVE)).alias("reasons"),
             *[zero.alias(c) for c in ("innings", "overs", "deliveries", "wickets", "extras")],
-            F.lit(None).cast(staged.schema["doc"].dataType).alias("doc"),
+            F.lit(None).cast(found.schema["doc"].dataType).alias("doc"),
             F.lit(None).cast("string").alias("text")))
-    folder = new_work_dir(spark, "staged")
-    staged.write.parquet(folder)
-    return spark.read.parquet(folder), folder
+    return found
 
 
 def declared(df: DataFrame, name: str, *more: str) -> DataFrame:
@@ -143,141 +119,99 @@ def declared(df: DataFrame, name: str, *more: str) -> DataFrame:
     return df.select(*cols, *more)
 
 
-def _conform(df: DataFrame, name: str) -> DataFrame:
-    return declared(df, name).withColumn("bucket", bucket_of())
-
-
-def tables_from_stage(staged: DataFrame) -> dict[str, DataFrame]:
-    """Every stored table, conformed to its declared schema, from staged documents."""
-    spark = staged.sparkSession
-    prepared = normalize.prepare(staged.where(F.col("status") == "accepted"))
-    out = {name: _conform(build(prepared), name) for name, (build, _, _) in normalize.TABLES.items()}
-    out["rejects"] = _conform(staged.where(F.col("status") == "rejected")
-                              .select("source", "modified", "reasons", "text"), "rejects")
-    for name in DECLARED_EMPTY:
-        out[name] = _conform(spark.createDataFrame([], STORED_SCHEMAS[name]), name)
-    return out
-
-
-def status_from_stage(staged: DataFrame) -> DataFrame:
-    return staged.select(*STATUS_COLUMNS, "modified", bucket_of().alias("bucket"))
-
-
-def pending_path(target: str) -> str:
-    return f"{target.rstrip('/')}/_load/pending"
-
+def accepted_documents(parsed: DataFrame) -> DataFrame:
+    """The accepted ones of the stored parsed documents, prepared for flattening."""
+    return normalize.prepare(parsed.where(F.col("status") == "accepted"))
 
-PENDING_SCHEMA = "scratch string, path string, how string"
 
+def tables_from(parsed: DataFrame) -> dict[str, DataFrame]:
+    """Every stored table from parsed documents; match tables also have their ``match_year``."""
+    spark = parsed.sparkSession
+    prepared = accepted_documents(parsed)
+    out = {name: declared(build(prepared), name, "match_year") for name, (build, _, _) in normalize.TABLES.items()}
+    out["rejects"] = declared(parsed.where(F.col("status") == "rejected"), "rejects")
+    return out | {name: spark.createDataFrame([], STORED_SCHEMAS[name]) for name in DECLARED_EMPTY}
 
-def write_pending(spark: SparkSession, target: str, entries: list[tuple[str, str, str]]) -> None:
-    """Record the copies a merge still has to make; an empty list when there are none."""
-    spark.createDataFrame(entries, PENDING_SCHEMA).coalesce(1).write.mode("overwrite").parquet(pending_path(target))
 
+def add_batch(store: Batches, docs: DataFrame, fresh: bool, digest: str | None = None,
+              more: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> int:
+    """Write checked documents and everything derived from them as one batch and commit it.
 
-def _write_state(spark: SparkSession, target: str, state: str, digest: str, staged: str = "") -> None:
-    row = [(state, digest, staged, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-    (spark.createDataFrame(row, "state string, fingerprint string, staged string, written timestamp_ntz")
-     .coalesce(1).write.mode("overwrite").parquet(_state_path(target)))
-
-
-def read_state(spark: SparkSession, target: str) -> tuple[str, str] | None:
-    """``(state, fingerprint)`` of the load under ``target``, or None when there is none."""
-    if not path_exists(spark, _state_path(target)):
-        return None
-    row = spark.read.parquet(_state_path(target)).first()
-    return row["state"], row["fingerprint"]
-
-
-def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` partitioned by ``bucket``.
-
-    The rebalance hint lets adaptive execution gather each bucket's rows into
-    tasks of the advisory size, splitting large buckets over several tasks, so
-    a bucket gets a few well-sized files rather than one per input task.
+    ``more`` names further tables, each with the function that makes it from
+    the parsed documents. Returns the number of documents; none leave a merge
+    without a commit.
     """
-    df.hint("rebalance", "bucket").write.mode(mode).partitionBy("bucket").parquet(path)
-
-
-# Table writes submitted to the cluster at the same time. Each write is its
-# own Spark job; running several at once keeps executors busy while small
-# tables finish, and large tables share the cluster through the scheduler.
-CONCURRENT_WRITES = 4
-
-
-def write_tables(tables: dict[str, DataFrame], target: str) -> None:
-    """Replace every stored table under ``target`` with ``tables`` (full refresh)."""
+    batch = store.new_batch()
+    parsed = store.write(batch, "documents", docs)
+    count = parsed.count()
+    if not count and not fresh:
+        return 0
+    tables = tables_from(parsed) | {"status": parsed.select(*STATUS_COLUMNS, "modified")}
+    tables |= {name: build(parsed) for name, build in (more or {}).items()}
+    if not fresh:
+        tables = {name: rows for name, rows in tables.items() if name not in DECLARED_EMPTY}
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-        futures = [pool.submit(write_partitioned, df, table_path(target, name)) for name, df in tables.items()]
-        for future in futures:
-            future.result()
+        list(pool.map(lambda name: store.write(batch, name, tables[name]), tables))
+    store.commit(batch, ["documents", *tables], fresh, digest)
+    return count
 
 
 def load(spark: SparkSession, docs: DataFrame, target: str,
          unreadable: DataFrame | None = None, digest: str | None = None) -> DataFrame:
     """Full load of ``docs`` into ``target``; returns the per-document load status.
 
-    ``digest`` identifies the input; when the load under ``target`` is
-    already complete for the same digest nothing is written again.
+    ``digest`` identifies the input; when the tables under ``target`` already
+    hold just that input, nothing is written again.
     """
-    if digest is not None and read_state(spark, target) == ("complete", digest):
-        return read_status(spark, target)
-    _write_state(spark, target, "loading", digest or "")
-    if path_exists(spark, pending_path(target)):
-        write_pending(spark, target, [])  # an unfinished merge must not overwrite this load
-    staged, folder = stage(spark, docs, unreadable)
-    write_tables(tables_from_stage(staged), target)
-    write_partitioned(status_from_stage(staged), status_path(target))
-    _write_state(spark, target, "complete", digest or "", folder)
+    store = stored(spark, target)
+    held = store.of("documents")
+    if digest is None or len(held) != 1 or held[0].digest != digest:
+        add_batch(store, checked(docs, unreadable), fresh=True, digest=digest)
     return read_status(spark, target)
 
 
-def _require_complete(spark: SparkSession, target: str) -> None:
-    state = read_state(spark, target)
-    if state is None or state[0] != "complete":
-        raise RuntimeError(f"no complete load under {target}")
+def read_status(spark: SparkSession, target: str) -> DataFrame:
+    """The load status of every current document under ``target``."""
+    return stored(spark, target).rows("status").select(*STATUS_COLUMNS)
 
 
-def read_status(spark: SparkSession, target: str) -> DataFrame:
-    """The load status of every document of the complete load under ``target``."""
-    _require_complete(spark, target)
-    return live_rows(spark.read.schema(STATUS_SCHEMA).parquet(status_path(target))).select(*STATUS_COLUMNS)
+def read_documents(spark: SparkSession, target: str) -> DataFrame:
+    """The parsed documents whose rows the stored tables hold now."""
+    return stored(spark, target).rows("documents")
 
 
 def read_table(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """One stored table with its declared columns, from a complete load."""
-    _require_complete(spark, target)
-    declared = spark.createDataFrame([], STORED_SCHEMAS[name]).schema
-    with_bucket = StructType(declared.fields + [StructField("bucket", IntegerType())])
-    return live_rows(spark.read.schema(with_bucket).parquet(table_path(target, name))).select(
-        *declared.fieldNames())
+    """One stored table with its declared columns."""
+    columns = spark.createDataFrame([], STORED_SCHEMAS[name]).columns
+    return stored(spark, target).rows(name).select(*columns)
 
 
-def read_tables(spark: SparkSession, target: str) -> Store:
-    """The complete load under ``target`` as a store, for the store reports."""
-    _require_complete(spark, target)
-    return Store.loaded(spark, target, {f"db_{name}": STORED_SCHEMAS[name] + ", bucket int"
-                                        for name in MATCH_TABLES})
+def read_tables(spark: SparkSession, target: str, year: int | None = None) -> Store:
+    """The tables under ``target`` as a store for all reports; with ``year``, only that year's files are read."""
+    store = stored(spark, target)
+    if not store.commits:
+        raise RuntimeError(f"no complete load under {target}")
 
+    def read(name: str) -> DataFrame:
+        rows = store.rows(name.removeprefix("db_"))
+        return rows if year is None else rows.where(F.col("match_year") == year)
 
-def add_stage(spark: SparkSession, target: str, folder: str) -> None:
-    """Note that documents staged in ``folder`` are merged into the load.
+    return Store(spark, target, read)
 
-    The load then no longer stands for its original input, so loading that
-    again writes all tables again.
-    """
-    folders = spark.read.parquet(_state_path(target)).first()["staged"]
-    _write_state(spark, target, "complete", "", f"{folders}\n{folder}")
-
-
-def read_stage(spark: SparkSession, target: str) -> DataFrame:
-    """The staged documents whose rows the stored tables hold now, merged ones included."""
-    _require_complete(spark, target)
-    folders = spark.read.parquet(_state_path(target)).first()["staged"].split("\n")
-    current = live_rows(spark.read.schema(STATUS_SCHEMA).parquet(status_path(target))).select("source", "modified")
-    staged = spark.read.parquet(*folders)
-    # a merge that was prepared twice has staged the same version twice
-    return staged.join(current, ["source", "modified"], "left_semi").dropDuplicates(["source"]) if len(folders) > 1 else staged
+
+def rows_by_year(store: Store) -> DataFrame:
+    """Stored rows of each match table and year."""
+    counts = [store.raw(f"db_{name}").groupBy("match_year").agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "match_year", "row_count") for name in MATCH_TABLES]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def replaced_rows(spark: SparkSession, target: str) -> DataFrame:
+    """Per table: rows that readers see, and rows that merges have replaced since the last full load or compaction."""
+    store = stored(spark, target)
+    counts = [(name, store.rows(name).count(), store.all_rows(name).count()) for name in MATCH_TABLES + ("rejects",)]
+    return spark.createDataFrame([(name, live, every - live) for name, live, every in counts],
+                                 "table_name string, live_rows bigint, replaced_rows bigint")
 
 
 def multiset_digest(df: DataFrame) -> tuple:

@@ -6,92 +6,38 @@ is accepted or rejected. Only versions newer than the stored one are applied,
 so applying the same files twice, or an older file after a newer one,
 changes nothing.
 
-The stored tables are partitioned by a hash bucket of the source path. A
-merge reads only the buckets of the paths it replaces, writes their new
-contents to a fresh folder under the shared folder, and then overwrites just
-those buckets (dynamic partition overwrite). Every rewritten bucket also gets
-one marker row with a null ``source``, so a bucket whose last rows were
-replaced by nothing is still overwritten; readers skip marker rows.
+A merge writes the rows of the files it brings and nothing else; readers skip
+what they replace (see :mod:`crease.plans.batches`). A merge that stops part way
+has changed nothing and is simply run again. After many merges,
+:func:`compact` writes the current rows together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crease.operators import normalize
 from crease.plans import load as loader
-from crease.session import new_work_dir, path_exists
+from crease.plans.batches import Batches
+from crease.session import new_work_dir
 
 
 def newest_versions(docs: DataFrame) -> DataFrame:
-    """The newest version of each source among ``docs`` (``source, modified, text``)."""
-    return (docs.groupBy("source")
-            .agg(F.max_by(F.struct("modified", "text"), "modified").alias("v"))
-            .select("source", "v.modified", "v.text"))
-
-
-def _marker_rows(spark: SparkSession, like: DataFrame, buckets: list[int]) -> DataFrame:
-    markers = spark.createDataFrame([(b,) for b in buckets], "bucket int")
-    cols = [(F.col("bucket") if f.name == "bucket" else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in like.schema.fields]
-    return markers.select(*cols)
-
-
-def prepare_buckets(spark: SparkSession, path: str, new_rows: DataFrame, replaced: DataFrame,
-                    buckets: list[int]) -> tuple[str, str, str]:
-    """Write the new contents of the touched buckets of ``path`` to a scratch folder.
-
-    The rows of ``replaced`` sources give way to ``new_rows``. Returns the
-    journal entry ``(scratch, path, "buckets")`` that applies them.
-    """
-    existing = spark.read.schema(new_rows.schema).parquet(path).where(F.col("bucket").isin(buckets))
-    kept = loader.live_rows(existing).join(replaced.select("source"), "source", "left_anti")
-    new_rows = new_rows.select(*kept.columns)
-    merged = kept.unionByName(new_rows).unionByName(_marker_rows(spark, kept, buckets))
-    scratch = new_work_dir(spark, "merge")
-    merged.write.partitionBy("bucket").parquet(scratch)
-    return scratch, path, "buckets"
-
-
-def _apply(spark: SparkSession, scratch: str, path: str, how: str) -> None:
-    df = spark.read.parquet(scratch)
-    if how == "buckets":
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(path))
-    else:
-        df.write.mode("overwrite").parquet(path)
-
-
-def finish_pending(spark: SparkSession, target: str) -> None:
-    """Apply a merge whose journal was written but not cleared (the merge stopped part way).
-
-    Every entry copies a finished scratch folder over its destination, so
-    applying an entry again gives the same result.
-    """
-    if not path_exists(spark, loader.pending_path(target)):
-        return
-    entries = spark.read.schema(loader.PENDING_SCHEMA).parquet(loader.pending_path(target)).collect()
-    if not entries:
-        return
-    with ThreadPoolExecutor(max_workers=loader.CONCURRENT_WRITES) as pool:
-        for future in [pool.submit(_apply, spark, e["scratch"], e["path"], e["how"]) for e in entries]:
-            future.result()
-    loader.write_pending(spark, target, [])
+    """The newest version of each source among ``docs`` (``source, modified, text`` and, if known, ``feed``)."""
+    rest = [c for c in docs.columns if c != "source"]
+    return docs.groupBy("source").agg(F.max_by(F.struct(*rest), "modified").alias("v")).select("source", "v.*")
 
 
 @dataclass(frozen=True)
 class IncrementalReport:
     """A report kept up to date by merges.
 
-    ``contributions`` maps prepared accepted documents to ``source``, the
-    ``keys`` and the additive ``measures``; the stored aggregate is the sum
-    of the contributions of all current versions, and ``finish`` turns it
-    into the report.
+    ``contributions`` maps parsed documents to ``source``, the ``keys`` and the
+    additive ``measures``. They are stored like any other table, so those of a
+    replaced version drop out; ``finish`` turns the sums into the report.
     """
 
     name: str
@@ -100,106 +46,64 @@ class IncrementalReport:
     contributions: Callable[[DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
 
+    @property
+    def table(self) -> str:
+        return f"report_{self.name}"
 
-def _report_dir(target: str, report: IncrementalReport) -> str:
-    return f"{target.rstrip('/')}/_reports/{report.name}"
-
-
-def _contrib_path(target: str, report: IncrementalReport) -> str:
-    return f"{_report_dir(target, report)}/contributions"
-
-
-def _totals_path(target: str, report: IncrementalReport) -> str:
-    return f"{_report_dir(target, report)}/totals"
 
+def _up_to_date(store: Batches, report: IncrementalReport) -> bool:
+    """Whether every batch of documents since the report's start has its contributions."""
+    held = store.of(report.table)
+    return bool(held) and all(report.table in c.tables for c in store.of("documents") if c.number > held[0].number) \
+        and held[0].number >= store.of("documents")[0].number
 
-def start_report(spark: SparkSession, target: str, report: IncrementalReport) -> None:
-    """Build a report's stored contributions and totals from the documents stored under ``target``.
 
-    A report can be started at any time, also after merges. The totals are
-    written last, so a start that stopped part way is done again.
-    """
-    staged = loader.read_stage(spark, target)
-    contrib = _contributions(staged, report)
-    loader.write_partitioned(contrib, _contrib_path(target, report))
-    _write_totals(spark, target, report, contrib.groupBy(*report.keys).agg(
-        *[F.sum(m).alias(m) for m in report.measures]))
-
-
-def _contributions(staged: DataFrame, report: IncrementalReport) -> DataFrame:
-    prepared = normalize.prepare(staged.where(F.col("status") == "accepted"))
-    return report.contributions(prepared).withColumn("bucket", loader.bucket_of())
-
-
-def _write_totals(spark: SparkSession, target: str, report: IncrementalReport, totals: DataFrame) -> None:
-    _apply(spark, *_prepare_totals(spark, target, report, totals))
-
-
-def _prepare_totals(spark: SparkSession, target: str, report: IncrementalReport,
-                    totals: DataFrame) -> tuple[str, str, str]:
-    scratch = new_work_dir(spark, "totals")
-    totals.write.parquet(scratch)
-    return scratch, _totals_path(target, report), "whole"
+def start_reports(spark: SparkSession, target: str, reports: Sequence[IncrementalReport]) -> None:
+    """Compute the contributions of all current documents for reports that lack some; possible at any time."""
+    for report in reports:
+        store = loader.stored(spark, target)
+        if not _up_to_date(store, report):
+            batch = store.new_batch()
+            store.write(batch, report.table, report.contributions(store.rows("documents")))
+            store.commit(batch, [report.table], fresh=True)
 
 
 def read_report(spark: SparkSession, target: str, report: IncrementalReport) -> DataFrame:
-    return report.finish(spark.read.parquet(_totals_path(target, report)))
-
-
-def _update_report(spark: SparkSession, target: str, report: IncrementalReport, staged: DataFrame,
-                   replaced: DataFrame, buckets: list[int]) -> list[tuple[str, str, str]]:
-    """Retract the replaced versions' contributions and add the new ones (journal entries)."""
-    path = _contrib_path(target, report)
-    new = _contributions(staged, report)
-    old = (loader.live_rows(spark.read.schema(new.schema).parquet(path).where(F.col("bucket").isin(buckets)))
-           .join(replaced.select("source"), "source", "left_semi"))
-    delta = (new.select(*report.keys, *report.measures)
-             .unionByName(old.select(*report.keys, *[(-F.col(m)).alias(m) for m in report.measures]))
-             .groupBy(*report.keys).agg(*[F.sum(m).alias(m) for m in report.measures]))
-    totals = spark.read.parquet(_totals_path(target, report))
-    summed = (totals.unionByName(delta).groupBy(*report.keys)
-              .agg(*[F.sum(m).alias(m) for m in report.measures])
-              .where(F.greatest(*[F.abs(F.col(m)) for m in report.measures]) > 0))
-    return [_prepare_totals(spark, target, report, summed),
-            prepare_buckets(spark, path, new, replaced, buckets)]
+    """The report over all current documents; raises if merges went by without it."""
+    store = loader.stored(spark, target)
+    if not _up_to_date(store, report):
+        raise RuntimeError(f"{report.name} is not kept under {target}; start it first")
+    sums = store.rows(report.table).groupBy(*report.keys).agg(*[F.sum(m).alias(m) for m in report.measures])
+    return report.finish(sums)
 
 
 def merge(spark: SparkSession, target: str, docs: DataFrame,
           reports: Sequence[IncrementalReport] = ()) -> int:
     """Apply the newest version of each source in ``docs`` that is newer than the stored one.
 
-    All new contents are first written to scratch folders and listed in a
-    journal; only then are they copied over the stored tables. A merge that
-    stops part way is finished by the next call, so nothing is lost or
-    counted twice. Returns the number of sources replaced or added.
+    Returns the number of sources replaced or added.
     """
-    finish_pending(spark, target)
-    for report in reports:
-        if not path_exists(spark, _totals_path(target, report)):
-            start_report(spark, target, report)
-    stored = loader.live_rows(spark.read.schema(loader.STATUS_SCHEMA).parquet(loader.status_path(target))).select(
-        "source", F.col("modified").alias("stored_modified"))
-    updates = (newest_versions(docs).join(stored, "source", "left")
+    start_reports(spark, target, reports)
+    store = loader.stored(spark, target)
+    newest = newest_versions(docs)
+    known = (store.all_rows("status").select("source", "modified").join(docs.select("source").distinct(), "source", "left_semi")
+             .groupBy("source").agg(F.max("modified").alias("stored_modified")))
+    updates = (newest.join(known, "source", "left")
                .where(F.col("stored_modified").isNull() | (F.col("modified") > F.col("stored_modified")))
-               .select("source", "modified", "text"))
-    staged, folder = loader.stage(spark, updates)
-    replaced = staged.select("source", loader.bucket_of().alias("bucket"))
-    buckets = sorted(r["bucket"] for r in replaced.select("bucket").distinct().collect())
-    if not buckets:
-        return 0
-    entries = []
-    for report in reports:
-        entries += _update_report(spark, target, report, staged, replaced, buckets)
-    tables = loader.tables_from_stage(staged)
-    targets = [(loader.table_path(target, name), tables[name]) for name in loader.MATCH_TABLES + ("rejects",)]
-    targets.append((loader.status_path(target), loader.status_from_stage(staged)))
-    with ThreadPoolExecutor(max_workers=loader.CONCURRENT_WRITES) as pool:
-        futures = [pool.submit(prepare_buckets, spark, path, rows, replaced, buckets) for path, rows in targets]
-        entries += [future.result() for future in futures]
-    loader.add_stage(spark, target, folder)
-    loader.write_pending(spark, target, entries)
-    finish_pending(spark, target)
-    return replaced.count()
+               .drop("stored_modified"))
+    return loader.add_batch(store, loader.checked(updates), fresh=False, more={r.table: r.contributions for r in reports})
+
+
+def compact(spark: SparkSession, target: str, reports: Sequence[IncrementalReport] = ()) -> None:
+    """Write the current rows of all tables, and of ``reports``, together, so that readers have nothing to skip.
+
+    Folders that this process wrote and that are no longer read are removed.
+    """
+    start_reports(spark, target, reports)
+    store = loader.stored(spark, target)
+    if len(store.of("documents")) > 1:
+        store.compact(["documents", "status", *loader.ALL_TABLES, *[r.table for r in reports]])
+    loader.stored(spark, target).remove_replaced()
 
 
 def replay_versions(spark: SparkSession, versions: DataFrame, target: str,
@@ -218,8 +122,7 @@ def replay_versions(spark: SparkSession, versions: DataFrame, target: str,
     ranked = spark.read.parquet(ranked_path)
     rounds = ranked.agg(F.max("round")).first()[0] or 0
     loader.load(spark, ranked.where(F.col("round") == 1).drop("round"), target)
-    for report in reports:
-        start_report(spark, target, report)
+    start_reports(spark, target, reports)
     for k in range(2, rounds + 1):
         merge(spark, target, ranked.where(F.col("round") == k).drop("round"), reports)
     return rounds

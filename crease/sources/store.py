@@ -13,6 +13,7 @@ reads just those columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,47 +30,25 @@ REPEATED_ROW_TABLES = frozenset({"db_players", "db_deliveries", "db_extras"})
 
 @dataclass(frozen=True)
 class Store:
-    """The store export under one folder, one ``<name>.parquet`` per table."""
+    """The match store: an export with one ``<name>.parquet`` per table under ``root``, or a load.
+
+    The loader writes the same columns as the export, with ids resolved inside
+    each match, so every report runs unchanged on both. ``read`` gives the
+    tables of a load by their export names.
+    """
 
     spark: SparkSession
     root: str
-    # Folder name of each table under ``root`` when it is not ``<name>.parquet``.
-    layout: tuple[tuple[str, str], ...] = ()
-    # Declared schema of each table, for folders that may hold no file yet.
-    schemas: tuple[tuple[str, str], ...] = ()
-    # Condition on every row that is read, such as one year's partition.
-    only: str | None = None
-
-    @classmethod
-    def loaded(cls, spark: SparkSession, root: str, schemas: dict[str, str] | None = None) -> "Store":
-        """The tables written by the document loader under ``root``, read as a store.
-
-        The loader writes the same columns as the export under the plain table
-        names (``matches``, ``teams``, ...), with ids resolved inside each
-        match, so every store report runs unchanged on a fresh load.
-        """
-        return cls(spark, root, tuple((name, name.removeprefix("db_")) for name in STORE_TABLES),
-                   tuple((schemas or {}).items()))
-
-    def path(self, name: str) -> str:
-        folder = dict(self.layout).get(name, f"{name}.parquet")
-        return f"{self.root.rstrip('/')}/{folder}"
+    read: Callable[[str], DataFrame] | None = None
 
     def raw(self, name: str) -> DataFrame:
-        """The table exactly as exported, copies included."""
-        reader = self.spark.read
-        if name in dict(self.schemas):
-            reader = reader.schema(dict(self.schemas)[name])
-        df = reader.parquet(self.path(name))
-        if self.layout:
-            # Loaded tables may hold one marker row per bucket left by a merge.
-            df = df.where(F.col("source").isNotNull())
-        return df if self.only is None else df.where(self.only)
+        """The table exactly as stored, copies included."""
+        return self.read(name) if self.read else self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
 
     @property
     def repeated(self) -> frozenset[str]:
         """Tables that may repeat a row; the loader's own tables hold every row once."""
-        return frozenset() if self.layout else REPEATED_ROW_TABLES
+        return frozenset() if self.read else REPEATED_ROW_TABLES
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """The table with repeated rows counted once, restricted to ``columns``."""

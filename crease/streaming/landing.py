@@ -8,9 +8,9 @@ replaces all rows of the older one, rejected files go to the rejects table,
 and late files are loaded like any other.
 
 Progress is kept in the streaming checkpoint. A micro-batch replayed after a
-restart merges the same files again, which changes nothing because only
-versions newer than the stored ones are applied, and a merge stopped part
-way is finished from its journal first.
+restart merges the same files again: if its merge was committed this changes
+nothing, because only versions newer than the stored ones are applied, and if
+it was not, nothing of it is there.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from crease.plans import load as loader
 from crease.plans import merge
 
 LISTING_SCHEMA = "path string, feed string, modified timestamp_ntz, body string"
-EMPTY = "empty"
 DOCS_SCHEMA = "source string, modified timestamp_ntz, text string"
 
 
@@ -36,17 +35,10 @@ def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -
 
 
 def ensure_store(spark: SparkSession, target: str, reports: Sequence[merge.IncrementalReport] = ()) -> None:
-    """Create an empty complete load and the reports under ``target`` where there are none.
-
-    A load that was begun but not finished is never replaced: its documents
-    would be lost. Only an empty one that this function began is done again.
-    """
-    state = loader.read_state(spark, target)
-    if state is None or state == ("loading", EMPTY):
-        loader.load(spark, spark.createDataFrame([], DOCS_SCHEMA), target, digest=EMPTY)
-    elif state[0] != "complete":
-        raise RuntimeError(f"the load under {target} did not finish; run it again before streaming into it")
-    merge.merge(spark, target, spark.createDataFrame([], DOCS_SCHEMA), reports)
+    """Create an empty load under ``target`` if nothing was ever loaded there, and start the reports it lacks."""
+    if not loader.stored(spark, target).commits:
+        loader.load(spark, spark.createDataFrame([], DOCS_SCHEMA), target)
+    merge.start_reports(spark, target, reports)
 
 
 def stream_load(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str,
@@ -60,7 +52,7 @@ def stream_load(spark: SparkSession, stream: DataFrame, target: str, checkpoint:
     ensure_store(spark, target, reports)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        docs = batch.select(F.col("path").alias("source"), "modified", F.col("body").alias("text"))
+        docs = batch.select(F.col("path").alias("source"), "modified", "feed", F.col("body").alias("text"))
         merge.merge(spark, target, docs, reports)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

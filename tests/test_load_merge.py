@@ -11,6 +11,7 @@ import pytest
 
 from crease.plans import load as loader
 from crease.plans import merge
+from crease.plans.batches import Batches
 from crease.sources import landing as landing_source
 from crease.streaming import landing, reports
 from docs import LISTING_SCHEMA, listing_rows, match
@@ -52,21 +53,28 @@ def test_ids_unique_and_parents_present(spark, fresh):
         assert row.dangling_parents == 0, row.table_name
 
 
-def test_restart_after_stop_gives_the_same_tables(spark, fresh, tmp_path):
+def test_restart_after_stop_gives_the_same_tables(spark, fresh, tmp_path, monkeypatch):
     target, _ = fresh
     docs = _docs(spark, listing_rows())
     restarted = str(tmp_path / "store")
-    # A stopped load: the state says loading and only one table was written.
-    loader._write_state(spark, restarted, "loading", "x")
-    loader.write_tables({"matches": loader.tables_from_stage(loader.read_stage(spark, target))["matches"]},
-                        restarted)
+    write = Batches.write
+
+    def stop(store, batch, table, rows):
+        if table == "overs":
+            raise KeyboardInterrupt
+        return write(store, batch, table, rows)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Batches, "write", stop)
+        with pytest.raises(KeyboardInterrupt):
+            loader.load(spark, docs, restarted, digest=loader.fingerprint(docs))
     with pytest.raises(RuntimeError):
         loader.read_tables(spark, restarted)
     loader.load(spark, docs, restarted, digest=loader.fingerprint(docs))
     assert _digests(spark, restarted) == _digests(spark, target)
-    state = loader.read_state(spark, restarted)
+    commits = loader.stored(spark, restarted).commits
     loader.load(spark, docs, restarted, digest=loader.fingerprint(docs))
-    assert loader.read_state(spark, restarted) == state
+    assert loader.stored(spark, restarted).commits == commits
 
 
 def _redelivered_rows():
@@ -127,7 +135,7 @@ def test_stream_load_equals_fresh_load(spark, tmp_path):
     for k in range(0, len(ordered), 2):
         spark.createDataFrame(ordered[k:k + 2], LISTING_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
     target = str(tmp_path / "streamed")
-    wanted = (reports.WIN_RECORDS, reports.BATTING_TOTALS)
+    wanted = (reports.WIN_RECORDS, reports.BATTING_TOTALS, reports.REJECTS_BY_REASON)
     landing.stream_load(spark, landing.landing_stream(spark, folder), target, str(tmp_path / "ckpt"), wanted)
     fresh_target = str(tmp_path / "fresh")
     loader.load(spark, _docs(spark, rows), fresh_target)
@@ -135,6 +143,8 @@ def test_stream_load_equals_fresh_load(spark, tmp_path):
     got = {(r.name, r.year, r.gender): (r.games, r.wins)
            for r in merge.read_report(spark, target, reports.WIN_RECORDS).collect()}
     assert got == _brute_force_wins(rows)
+    # the one rejected version was replaced by a good one
+    assert merge.read_report(spark, target, reports.REJECTS_BY_REASON).collect() == []
     # A restart over the same checkpoint and folder adds nothing.
     landing.stream_load(spark, landing.landing_stream(spark, folder), target, str(tmp_path / "ckpt"), wanted)
     assert _digests(spark, target) == _digests(spark, fresh_target)
@@ -142,7 +152,7 @@ def test_stream_load_equals_fresh_load(spark, tmp_path):
 
 def test_stored_tables_read_back_exactly(spark, fresh):
     target, _ = fresh
-    written = loader.tables_from_stage(loader.read_stage(spark, target))
+    written = loader.tables_from(loader.read_documents(spark, target))
     report = loader.roundtrip_report(spark, target, written).collect()
     assert {r.table_name for r in report} == set(loader.ALL_TABLES)
     assert all(r.identical and r.rows_written == r.rows_read for r in report)

@@ -5,7 +5,8 @@ import json
 
 from crease.operators import batting, normalize, scorecards
 from crease.operators.documents import parse_documents, validate
-from crease.plans import by_year, history
+from crease.plans import history
+from crease.plans import load as loader
 from crease.streaming.landing import DOCS_SCHEMA
 from docs import match
 
@@ -64,10 +65,10 @@ def test_results_that_contradict_the_score(spark):
 def test_a_corrected_date_leaves_nothing_in_the_old_year(spark, tmp_path):
     target = str(tmp_path)
     other = ("b", 0, match(date="2018-05-05"))
-    by_year.load_by_year(spark, docs(spark, ("a", 0, match(date="2018-12-31")), other), target)
-    before = by_year.read_by_year(spark, target)
-    by_year.load_by_year(spark, docs(spark, ("a", 1, match(date="2019-01-01")), other), target)
-    rows = {(r["table_name"], r["match_year"]): r["row_count"] for r in by_year.rows_by_year(by_year.read_by_year(spark, target)).collect()}
+    loader.load(spark, docs(spark, ("a", 0, match(date="2018-12-31")), other), target)
+    before = loader.read_tables(spark, target)
+    loader.load(spark, docs(spark, ("a", 1, match(date="2019-01-01")), other), target)
+    rows = {(r["table_name"], r["match_year"]): r["row_count"] for r in loader.rows_by_year(loader.read_tables(spark, target)).collect()}
     assert rows["matches", 2018] == rows["matches", 2019] == 1
     assert rows["deliveries", 2018] == rows["deliveries", 2019] == 12
     # a reader that began with the earlier load keeps it whole
@@ -76,13 +77,13 @@ def test_a_corrected_date_leaves_nothing_in_the_old_year(spark, tmp_path):
 
 def test_a_report_on_one_year_reads_only_its_files(spark, tmp_path):
     target = str(tmp_path)
-    by_year.load_by_year(spark, docs(spark, ("a", 0, match(date="2018-05-05")), ("b", 0, match(date="2019-05-05"))), target)
-    one = by_year.read_by_year(spark, target, 2019)
+    loader.load(spark, docs(spark, ("a", 0, match(date="2018-05-05")), ("b", 0, match(date="2019-05-05"))), target)
+    one = loader.read_tables(spark, target, 2019)
     assert all("match_year=2019" in path for path in {r[0] for r in one.raw("db_deliveries").select("_metadata.file_path").collect()})
     report = batting.strike_rates(one, 2019)
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert plan.count("PartitionFilters: [isnotnull(match_year") == plan.count("FileScan")
-    assert report.collect() == batting.strike_rates(by_year.read_by_year(spark, target), 2019).collect()
+    assert report.collect() == batting.strike_rates(loader.read_tables(spark, target), 2019).collect()
 
 
 def test_history_holds_each_version_once(spark, tmp_path):

@@ -2,11 +2,13 @@
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 
 from crease.plans import load as loader
 from crease.plans import merge
+from crease.plans.batches import Batches
 from crease.streaming import landing, reports
 from docs import match
 
@@ -14,8 +16,8 @@ DAY = dt.datetime(2020, 1, 1)
 
 
 def docs(spark, *rows):
-    return spark.createDataFrame([(source, DAY + dt.timedelta(days=day), json.dumps(body)) for source, day, body in rows],
-                                 landing.DOCS_SCHEMA)
+    return spark.createDataFrame([(source, DAY + dt.timedelta(days=day), body if isinstance(body, str) else json.dumps(body))
+                                  for source, day, body in rows], landing.DOCS_SCHEMA)
 
 
 def winners(spark, target):
@@ -29,11 +31,19 @@ def store(spark, tmp_path):
     return target
 
 
-def test_stream_does_not_empty_an_unfinished_load(spark, store):
-    loader._write_state(spark, store, "loading", "first")
-    with pytest.raises(RuntimeError):
-        landing.ensure_store(spark, store)
-    loader.load(spark, docs(spark, ("a", 0, match(date="2019-01-01"))), store, digest="first")
+def stop_before_commit(monkeypatch, job):
+    def stop(*args, **options):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Batches, "commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            job()
+
+
+def test_stream_keeps_the_load_before_an_unfinished_one(spark, store, monkeypatch):
+    stop_before_commit(monkeypatch, lambda: loader.load(spark, docs(spark, ("b", 0, match())), store))
+    landing.ensure_store(spark, store)
     assert winners(spark, store) == [("a", "2019-01-01")]
 
 
@@ -44,19 +54,16 @@ def test_refresh_after_a_merge_writes_again(spark, store):
     assert winners(spark, store) == [("a", "2019-01-01")]
 
 
-def test_stopped_merge_does_not_undo_a_later_refresh(spark, store, monkeypatch):
-    with monkeypatch.context() as stopped:
-        finish, calls = merge.finish_pending, []
+def test_stopped_merge_leaves_nothing_and_can_be_run_again(spark, store, monkeypatch):
+    newer = docs(spark, ("a", 1, match(date="2019-02-02")))
+    stop_before_commit(monkeypatch, lambda: merge.merge(spark, store, newer, [reports.WIN_RECORDS]))
+    assert winners(spark, store) == [("a", "2019-01-01")]
+    assert merge.merge(spark, store, newer) == 1
+    assert winners(spark, store) == [("a", "2019-02-02")]
 
-        def stop(session, target):
-            calls.append(target)
-            if len(calls) > 1:
-                raise KeyboardInterrupt
-            finish(session, target)
 
-        stopped.setattr(merge, "finish_pending", stop)
-        with pytest.raises(KeyboardInterrupt):
-            merge.merge(spark, store, docs(spark, ("a", 1, match(date="2019-02-02"))))
+def test_stopped_merge_does_not_undo_a_later_refresh(spark, store, monkeypatch):
+    stop_before_commit(monkeypatch, lambda: merge.merge(spark, store, docs(spark, ("a", 1, match(date="2019-02-02")))))
     loader.load(spark, docs(spark, ("a", 2, match(date="2019-03-03"))), store, digest="second")
     merge.merge(spark, store, docs(spark, ("b", 2, match(date="2019-04-04"))))
     assert winners(spark, store) == [("a", "2019-03-03"), ("b", "2019-04-04")]
@@ -67,6 +74,39 @@ def test_report_can_be_added_after_merges(spark, store):
     merge.merge(spark, store, docs(spark, ("c", 1, match(date="2020-05-05", winner="Beta"))), [reports.WIN_RECORDS])
     found = {(r["name"], r["year"]): (r["games"], r["wins"]) for r in merge.read_report(spark, store, reports.WIN_RECORDS).collect()}
     assert found == {("Alpha", 2020): (3, 2), ("Beta", 2020): (3, 1)}
+    merge.merge(spark, store, docs(spark, ("d", 1, match(date="2020-05-05"))))
+    with pytest.raises(RuntimeError):
+        merge.read_report(spark, store, reports.WIN_RECORDS)
+
+
+def test_a_merge_writes_only_the_rows_it_brings(spark, tmp_path):
+    target = str(tmp_path / "store")
+    loader.load(spark, docs(spark, *[(f"m{k}", 0, match()) for k in range(20)]), target)
+    reader = loader.read_tables(spark, target)
+    before = {path for path in Path(target).rglob("*.parquet")}
+    merge.merge(spark, target, docs(spark, ("m3", 1, match(balls=4)), ("m4", 1, "{")))
+    assert before <= set(Path(target).rglob("*.parquet"))
+    batch = loader.stored(spark, target).commits[-1].batch
+    written = spark.read.parquet(f"{target}/deliveries/batch={batch}")
+    assert {r["source"] for r in written.select("source").collect()} == {"m3"}
+    assert loader.read_table(spark, target, "matches").count() == 19
+    assert reader.raw("db_matches").count() == 20, "a reader that began earlier keeps what it saw"
+
+
+def test_compaction_keeps_current_rows_once(spark, store, monkeypatch):
+    merge.merge(spark, store, docs(spark, ("a", 1, match(date="2019-02-02")), ("b", 1, "{")), [reports.WIN_RECORDS])
+    merge.merge(spark, store, docs(spark, ("b", 2, match(date="2019-03-03"))), [reports.WIN_RECORDS])
+    seen = {name: loader.multiset_digest(loader.read_table(spark, store, name)) for name in loader.ALL_TABLES}
+    record = merge.read_report(spark, store, reports.WIN_RECORDS).collect()
+    counts = {r["table_name"]: (r["live_rows"], r["replaced_rows"]) for r in loader.replaced_rows(spark, store).collect()}
+    assert counts["matches"] == (2, 1) and counts["rejects"] == (0, 1)
+    stop_before_commit(monkeypatch, lambda: merge.compact(spark, store, [reports.WIN_RECORDS]))
+    for _ in range(2):
+        merge.compact(spark, store, [reports.WIN_RECORDS])
+        assert {name: loader.multiset_digest(loader.read_table(spark, store, name)) for name in loader.ALL_TABLES} == seen
+        assert merge.read_report(spark, store, reports.WIN_RECORDS).collect() == record
+        assert len(list(Path(store, "matches").glob("batch=*"))) == 1
+    assert merge.merge(spark, store, docs(spark, ("b", 2, match()))) == 0
 
 
 def test_digest_sees_where_a_null_stands(spark):
