@@ -2,8 +2,8 @@
 
 Every job reads the tables it needs from ``data_dir`` (``<name>.parquet``
 per table) and returns a DataFrame. Reports stay lazy; loads write their tables
-first and bring only small values (an input digest, touched bucket numbers,
-table row counts) back to the driver.
+first and bring only small values (an input digest, commits, table row counts)
+back to the driver.
 """
 
 from __future__ import annotations
