@@ -24,6 +24,8 @@ DISCOUNT = 0.75
 SAMPLE = 1500       # documents of each language that the models are fitted to, at most
 PIECE = 1 << 20     # characters handled at a time, unless one text is longer
 UNKNOWN = "und"
+STRANGE = 18.0      # strangeness that names, numbers and markup can give a text of any corpus
+SPREADS = 6         # how many times the usual spread a text may lie above the median
 
 
 @lru_cache(maxsize=1)
@@ -134,8 +136,8 @@ class LanguageModels:
             best = entropy.argmin(axis=0)
             least = entropy.min(axis=0)
             score = 1 / np.exp(np.maximum(-700, (least - entropy) * length)).sum(axis=0)
-            mean, limit = np.array([self.usual[name] for name in self.names])[best].T
-            strange = (least - mean) * np.sqrt(np.minimum(length, 400))
+            middle, limit = np.array([self.usual[name] for name in self.names])[best].T
+            strange = (least - middle) * np.sqrt(np.minimum(length, 400))
             none = length == 0
             found.append(pd.DataFrame({
                 "lang_pred": np.where(none, UNKNOWN, self.names[best]), "score": np.where(none, 0.0, score),
@@ -143,11 +145,15 @@ class LanguageModels:
         return pd.concat(found, ignore_index=True)
 
     def calibrate(self, seen: pd.DataFrame) -> None:
-        """Accept texts up to three times as strange as all but one in a thousand of these."""
+        """Set the limits from the median of these texts and their spread below it.
+
+        Junk and mislabelled texts are stranger than the median, so a few of
+        them do not move the limit.
+        """
         for name, rows in seen[seen["length"] > 0].groupby("lang_pred"):
-            mean = float(np.average(rows["entropy"], weights=rows["length"]))
-            strange = (rows["entropy"] - mean) * np.sqrt(np.minimum(rows["length"], 400))
-            self.usual[name] = (mean, 3 * max(2.0, float(strange.quantile(0.999))))
+            middle = float(rows["entropy"].median())
+            strange = (rows["entropy"] - middle) * np.sqrt(np.minimum(rows["length"], 400))
+            self.usual[name] = (middle, max(STRANGE, -SPREADS * float(strange.quantile(0.05))))
 
 
 def _predictor(models: LanguageModels):
