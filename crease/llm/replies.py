@@ -2,14 +2,15 @@
 
 Lines that begin with ``>`` are quoted, one level for each mark. Runs of lines
 of one level, parted by blank lines, are passages. A passage's own words,
-without case and spacing, are hashed and joined to the message that first said
-them. A message answers the author of its outermost quotation, who answered the
-author of the next level, and so on.
+without case and spacing, are hashed and matched with the messages that said
+them before. Of several, those count whose own quotations are the deeper levels
+of the quoting message, and of these the latest. A message answers the author
+of its outermost quotation, who answered the author of the next level, and so on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.llm.tables import stored
@@ -45,6 +46,52 @@ def passage_hash(body: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.lower(body), r"[^\p{L}\p{N}]+", " "))
 
 
+def _keys(parsed: DataFrame) -> DataFrame:
+    """Keys by which quotations find their source, with the message, place and level they stand at.
+
+    A level's passages have keys each and, if there are several, all together.
+    The key of ``depth`` n also covers the next n levels quoted below.
+    """
+    def whole(level: Column) -> Column:
+        bodies = F.transform(F.filter("parts", lambda p: p["level"] == level), lambda p: p["body"])
+        return F.struct(level.alias("level"), F.array_join(bodies, "\n").alias("body"), F.size(bodies).alias("many"))
+
+    levels = F.transform(F.array_sort(F.array_distinct(F.transform("parts", lambda p: p["level"]))), whole)
+    hashed = parsed.where("message_id is not null").select("message_id", "parts", levels.alias("levels")).select(
+        "message_id",
+        F.transform("levels", lambda x: F.struct(x["level"].alias("level"), passage_hash(x["body"]).alias("hash"))).alias("levels"),
+        # all passages together weigh more than the sum of them, so their author comes before those of single ones
+        F.concat(F.transform("parts", lambda p: F.struct(p["level"].alias("level"), passage_hash(p["body"]).alias("hash"),
+                                                         F.length(p["body"]).alias("size"))),
+                 F.transform(F.filter("levels", lambda x: x["many"] > 1), lambda x: F.struct(
+                     x["level"].alias("level"), passage_hash(x["body"]).alias("hash"), F.length(x["body"]).alias("size")))).alias("units"))
+    units = hashed.select("message_id", "levels", F.posexplode("units").alias("place", "unit")).select(
+        "message_id", "place", "unit", F.filter("levels", lambda x: x["level"] > F.col("unit.level")).alias("below"))
+    keys = F.transform(F.sequence(F.lit(0), F.size("below")), lambda n: F.xxhash64("unit.hash", F.transform(
+        F.slice("below", 1, n), lambda x: F.struct(x["level"] - F.col("unit.level"), x["hash"]))))
+    return units.select("message_id", "place", "unit.level", "unit.size", F.posexplode(keys).alias("depth", "key"))
+
+
+def _sources(keys: DataFrame) -> DataFrame:
+    """For every quoted passage the latest earlier message that said it, by the deepest key that finds one.
+
+    Keys are put in order over all tasks, so one that very many messages share
+    is spread as well; what a task lacks of a key's past is carried over from
+    those before it.
+    """
+    said = F.when(F.col("level") == 0, F.col("message_id"))
+    dealt = stored(keys.withColumn("said", said).repartitionByRange("key", "message_id", F.col("said").isNotNull())
+                   .withColumn("part", F.spark_partition_id()), "passages")
+    parts = dealt.groupBy("key", "part").agg(F.max("said").alias("said"))
+    past = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select("key", "part", F.max("said").over(past).alias("carried")).where("carried is not null")
+    # quotations stand before the own words of the same message
+    before = Window.partitionBy("key", "part").orderBy("message_id", F.col("said").isNotNull())
+    return (dealt.withColumn("near", F.last("said", ignorenulls=True).over(before)).where("level > 0")
+            .join(carried, ["key", "part"], "left").withColumn("author", F.coalesce("near", "carried")).where("author is not null")
+            .groupBy("message_id", "place", "level", "size").agg(F.max(F.struct("depth", "author"))["author"].alias("author")))
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """Reply-ordered conversations without quotations.
 
@@ -54,18 +101,15 @@ def link_replies(messages: DataFrame) -> DataFrame:
     ``message_id``, ``role`` and ``text`` without quotations, ordered by thread
     and time, so an answer never stands before what it answers.
 
-    If several messages say the same words, the first is taken as their source.
+    If several messages said the same words, the source is the latest one before
+    the quotation among those that agree with it in most of the deeper levels.
     A message answers only earlier ones; without a known quotation it opens a
     conversation. Repeated rows count once. Null texts are empty messages.
     Rows without an id are messages that nothing can answer; they are left as
     conversations of their own with a null ``thread_id``.
     """
     parsed = stored(messages.select("message_id", "role", passages(F.col("text")).alias("parts")).distinct(), "messages")
-    parts = parsed.where("message_id is not null").select("message_id", F.posexplode("parts").alias("place", "part")).select(
-        "message_id", "place", F.col("part.level").alias("level"), passage_hash(F.col("part.body")).alias("hash"),
-        F.length("part.body").alias("size"))
-    said = parts.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("author"))
-    quoted = parts.where("level > 0").join(said, "hash").where("author < message_id")
+    quoted = _sources(_keys(parsed))
     # at each level the author of most of the quoted text counts, the latest of equals
     authors = (quoted.groupBy("message_id", "level", "author").agg(F.sum("size").alias("size"))
                .groupBy("message_id", "level").agg(F.max(F.struct("size", "author"))["author"].alias("author")))
