@@ -144,14 +144,14 @@ def _meet(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _sets(wanted: np.ndarray):
-    """Task function that returns the shingles of the documents whose id falls into a wanted cell."""
+    """Task function that returns the sets whose fingerprint falls into a wanted cell."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False)
-            for ids, values, begins, prints in _slices([batch.filter(pa.array(wanted[ids % len(wanted)]))]):
-                yield pa.record_batch({"doc_id": ids.cast(pa.int64()), "shingles": pa.array(
-                    [values[a:b].tobytes() for a, b in zip(begins[:-1], begins[1:])], pa.binary())})
+        for _, values, begins, prints in _slices(batches):
+            found, first = np.unique(prints, return_index=True)
+            chosen = wanted[found % len(wanted)]
+            yield pa.record_batch({"print": found[chosen], "shingles": pa.array(
+                [values[begins[k]: begins[k + 1]].tobytes() for k in first[chosen]], pa.binary())})
 
     return collect
 
@@ -216,19 +216,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ties = found.where("subset is null").select("a", "b").unionByName(shared.join(first, "subset").select("a", "b"))
     clusters = stored(connected(ties), "clusters")
 
-    # one document stands for all with the same set; large clusters are compared block against block
+    # documents with the same set are compared once; large clusters are compared block against block
     chunk = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK))
     last = (F.ceil(F.col("size") / BLOCK) - 1).cast("long")
     members = (clusters.join(clusters.groupBy("root").agg(F.count("*").alias("size")), "root")
-               .join(each.where("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("doc_id")),
-                     F.col("node") == F.col("print"))
-               .select("doc_id", "print", "root", chunk.alias("chunk"), last.alias("last")))
+               .select(F.col("node").alias("print"), "root", chunk.alias("chunk"), last.alias("last")))
     members = stored(members, "members")
     cells = 1 << 20
     wanted = np.zeros(cells, bool)
-    wanted[[r[0] for r in members.select(F.pmod("doc_id", F.lit(cells)).cast("int")).distinct().collect()]] = True
+    wanted[[r[0] for r in members.select(F.pmod("print", F.lit(cells)).cast("int")).distinct().collect()]] = True
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("last")))
-    blocks = (texts.mapInArrow(_sets(wanted), "doc_id long, shingles binary").join(members, "doc_id")
+    blocks = (texts.mapInArrow(_sets(wanted), "print long, shingles binary").dropDuplicates(["print"]).join(members, "print")
               .select("print", "shingles", "root", "chunk", other.alias("other"))
               .select("print", "shingles", "root", F.least("chunk", "other").alias("left"),
                       F.greatest("chunk", "other").alias("right"))
