@@ -104,11 +104,14 @@ def link_replies(messages: DataFrame) -> DataFrame:
     If several messages said the same words, the source is the latest one before
     the quotation among those that agree with it in most of the deeper levels.
     A message answers only earlier ones; without a known quotation it opens a
-    conversation. Repeated rows count once. Null texts are empty messages.
+    conversation. Repeated rows with an id count once. Null texts are empty messages.
     Rows without an id are messages that nothing can answer; they are left as
     conversations of their own with a null ``thread_id``.
     """
-    parsed = stored(messages.select("message_id", "role", passages(F.col("text")).alias("parts")).distinct(), "messages")
+    # rows without an id cannot be told apart, so each is a message
+    single = F.when(F.col("message_id").isNull(), F.monotonically_increasing_id()).alias("single")
+    parsed = stored(messages.select("message_id", "role", passages(F.col("text")).alias("parts"), single).distinct().drop("single"),
+                    "messages")
     quoted = _sources(_keys(parsed))
     # at each level the author of most of the quoted text counts, the latest of equals
     authors = (quoted.groupBy("message_id", "level", "author").agg(F.sum("size").alias("size"))
