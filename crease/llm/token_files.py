@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -42,6 +43,15 @@ SEGMENT_BYTES = 4 << 20
 SEGMENT = "part long, number long, tokens long, doc_ids array<long>, content binary"
 
 
+def ignores_case_and_space(model: Tokenizer) -> bool:
+    """Whether a word gives the same pieces in either case and with or without a space before it."""
+    def pieces(text: str) -> list[str]:
+        text = model.normalizer.normalize_str(text) if model.normalizer else text
+        return [piece for piece, _ in model.pre_tokenizer.pre_tokenize_str(text)] if model.pre_tokenizer else [text]
+
+    return pieces(" " + string.ascii_uppercase) == pieces(string.ascii_lowercase)
+
+
 @lru_cache(maxsize=1)
 def text_encoder(tokenizer: str) -> PieceEncoder:
     """Encodes texts with a tokenizer given as JSON; special tokens in a text are ordinary text.
@@ -57,7 +67,7 @@ def text_encoder(tokenizer: str) -> PieceEncoder:
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter((k for ids in found for k in ids), np.uint32, int(sizes.sum())), sizes
 
-    return PieceEncoder(encode, loose=True)
+    return PieceEncoder(encode, loose=ignores_case_and_space(model))
 
 
 def _serialized(tokenizer: str, end: int, width: str, dictionary: bytes | None):
