@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from crease.llm.shingles import run_hashes
 
-PART_BYTES = 1 << 23
+PART_BYTES = 1 << 21
 KNOWN = 700_000   # distinct pieces remembered by a task before it starts anew
 
 _BYTE = np.arange(256)

@@ -9,13 +9,14 @@ UTF-8 bytes of the batch, so no Python code runs per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C55 | 1
-CHUNK_BYTES = 1 << 22
+PIECE = 1 << 20   # bytes hashed at a time; the tables of powers that a worker keeps are as long
 
 
 @lru_cache(maxsize=1)
@@ -29,9 +30,9 @@ def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=1)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers() -> tuple[np.ndarray, np.ndarray]:
     """Powers of BASE and of its inverse modulo 2**64."""
-    up, down = np.ones(length, np.uint64), np.ones(length, np.uint64)
+    up, down = np.ones(PIECE + 1, np.uint64), np.ones(PIECE + 1, np.uint64)
     up[1:], down[1:] = np.uint64(BASE), np.uint64(pow(BASE, -1, 1 << 64))
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
@@ -46,40 +47,56 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each run ``data[start:end]``; ``values`` gives each byte its value."""
-    up, down = _powers(1 << (max(len(data), CHUNK_BYTES * 2) - 1).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+def _long_run(run: np.ndarray, values: np.ndarray) -> np.uint64:
+    """The sum of a run that is longer than the tables of powers, added up in pieces."""
+    up, total = _powers()[0], np.zeros(1, np.uint64)
+    for k in range(0, len(run), PIECE):
+        part = values[run[k: k + PIECE]]
+        total += (part * up[: len(part)]).sum(dtype=np.uint64, keepdims=True) * np.uint64(pow(BASE, k, 1 << 64))
+    return total[0]
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and end position of every word in a piece of text that ends in a separator."""
-    lower, space = _byte_tables()
-    edges = np.flatnonzero(np.diff(space[data], prepend=True)).astype(np.int64)
-    starts, ends = edges[0::2], edges[1::2]
-    return run_hashes(data, starts, ends, lower), ends
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run ``data[start:end]``; ``values`` gives each byte its value.
 
+    Runs come in order and do not overlap.
+    """
+    up, down = _powers()
+    hashes = np.zeros(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        begin = starts[first]
+        last = int(np.searchsorted(ends, begin + PIECE, side="right"))
+        if last <= first:
+            hashes[first] = _long_run(data[begin: ends[first]], values)
+            first += 1
+            continue
+        part = values[data[begin: ends[last - 1]]]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * up[: len(part)], out=sums[1:])
+        at = starts[first:last] - begin
+        hashes[first:last] = (sums[ends[first:last] - begin] - sums[at]) * down[at]
+        first = last
+    return mix(hashes)
 
-def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts one after another, and where each text's words begin.
 
-    Null texts have no words. The second array has one entry more than there
-    are texts.
+def text_parts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes of the texts, about a piece at a time, and where each text ends in them.
+
+    Every text is followed by a space, which counts as part of it. Null texts
+    are empty.
     """
     texts = texts.cast(pa.large_string())
     size = len(texts)
     if not size:
-        return np.zeros(0, np.uint64), np.zeros(1, np.int64)
+        return
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + size + 1]
     lengths = np.where(texts.is_valid().to_numpy(zero_copy_only=False), np.diff(offsets), 0)
     raw = texts.buffers()[2]
     raw = np.frombuffer(raw, np.uint8) if raw is not None else np.zeros(0, np.uint8)
-    hashes, counts = [], []
     first = 0
     while first < size:
-        last, room = first, CHUNK_BYTES
+        last, room = first, PIECE
         while last < size and (last == first or room >= lengths[last]):
             room -= lengths[last]
             last += 1
@@ -88,11 +105,28 @@ def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         for k in range(first, last):
             end = bounds[k - first] - 1
             part[end - lengths[k]: end] = raw[offsets[k]: offsets[k] + lengths[k]]
-        words, ends = _word_hashes(part)
-        hashes.append(words)
-        counts.append(np.diff(np.searchsorted(ends, bounds, side="left"), prepend=0))
+        yield part, bounds
         first = last
-    return np.concatenate(hashes), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+
+
+def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word in a piece of text that ends in a separator."""
+    edges = np.flatnonzero(np.diff(_byte_tables()[1][data], prepend=True)).astype(np.int64)
+    return edges[0::2], edges[1::2]
+
+
+def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all texts one after another, and where each text's words begin.
+
+    Null texts have no words. The second array has one entry more than there
+    are texts.
+    """
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for data, bounds in text_parts(texts):
+        starts, ends = word_spans(data)
+        hashes.append(run_hashes(data, starts, ends, _byte_tables()[0]))
+        counts.append(np.diff(np.searchsorted(ends, bounds, side="left"), prepend=0))
+    return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +144,7 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarra
             if len(found) > 1:
                 found = found[np.concatenate([[True], found[1:] != found[:-1]])]
         elif count:
-            whole = words[first: first + count] * _powers(1 << 23)[0][3: 3 + count]
+            whole = words[first: first + count] * _powers()[0][3: 3 + count]
             found = mix(whole.sum(dtype=np.uint64, keepdims=True) + np.uint64(count))
         else:
             found = grams[:0]
