@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import batting, doc_reports, documents, normalize, records, scorecards, store_checks, summaries
+from crease.operators import (batting, chases, doc_reports, documents, innings, normalize, ratings, records, scorecards,
+                              store_checks, summaries)
 from crease.session import apply_job_settings
-from crease.plans import adhoc, history
+from crease.plans import adhoc, history, repair
 from crease.plans import load as loader
 from crease.plans import merge
 from crease.session import new_work_dir
@@ -89,6 +90,16 @@ def matches_without_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.matches_without_outcome(_store(spark, data_dir))
 
 
+# Ratings.
+
+def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.team_ratings(_store(spark, data_dir))
+
+
+def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.player_ratings(_store(spark, data_dir))
+
+
 # Batting and bowling.
 
 def ball_by_ball(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +191,11 @@ def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_checks.team_name_variants(_store(spark, data_dir))
 
 
+def repair_store(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write a repaired copy of the store to ``target`` (a fresh shared folder by default); report every changed reference."""
+    return repair.repair(_store(spark, data_dir), target or new_work_dir(spark, "repaired"))
+
+
 # Landing folder documents.
 
 def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,6 +268,18 @@ def result_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.result_mismatch(_prepared(spark, data_dir))
 
 
+def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
+    return innings.partnerships(_prepared(spark, data_dir))
+
+
+def scoring_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return innings.scoring_resources(_prepared(spark, data_dir))
+
+
+def chase_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chases.chase_win_probability(_prepared(spark, data_dir), test_year=2023)
+
+
 def flatten_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.matches(_prepared(spark, data_dir)).select(
         "source", "event_name", "match_number", "match_type", "venue", "city", "match_date",
