@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import (batting, chases, doc_reports, documents, innings, normalize, ratings, records, scorecards,
-                              store_checks, summaries)
+from crease.operators import (batting, chases, doc_reports, documents, identities, innings, normalize, ratings, records,
+                              scorecards, store_checks, summaries)
 from crease.session import apply_job_settings
-from crease.plans import adhoc, history, repair
+from crease.plans import adhoc, history, repair, restatements
 from crease.plans import load as loader
 from crease.plans import merge
 from crease.session import new_work_dir
@@ -130,6 +130,10 @@ def approx_strike_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return batting.approx_strike_rate_quantiles(_store(spark, data_dir))
 
 
+def batting_form(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+    return batting.batting_form(_store(spark, data_dir), months)
+
+
 def bowling_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return batting.bowling_figures(_store(spark, data_dir))
 
@@ -148,6 +152,10 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.head_to_head(_store(spark, data_dir))
 
 
+def player_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identities.player_identities(_store(spark, data_dir))
+
+
 def player_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.player_appearances(_store(spark, data_dir))
 
@@ -451,6 +459,10 @@ def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _listing(spark, data_dir).select(F.col("path").alias("source"), "modified", F.col("body").alias("text"))
 
 
+def win_record_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatements.win_record_restatements(_versions(spark, data_dir))
+
+
 def upsert_redelivered_docs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replay every landed version in order, merging re-deliveries; report the re-delivered paths."""
     versions = _versions(spark, data_dir)

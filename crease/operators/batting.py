@@ -166,3 +166,29 @@ def bowling_figures(store: Store) -> DataFrame:
             .groupBy("name", F.col("match_year").alias("year"))
             .agg(*[F.sum(c).cast("bigint").alias(c)
                    for c in ("balls", "legal_balls", "runs_conceded", "wickets")]))
+
+
+def batting_form(store: Store, months: int = 12) -> DataFrame:
+    """What each player of a match had batted in the ``months`` before it, by name.
+
+    Balls of the match's own day and later ones never count, nor do balls from
+    before the same day that many months earlier. A player without earlier balls
+    has zeros and no strike rate. Balls are first added up by name and day, and
+    a window over these days gives the sums for all matches at once.
+    """
+    dates = store.table("db_matches", "id", "match_date").where("match_date is not null").select(F.col("id").alias("match_id"), "match_date")
+    names = store.table("db_players", "id", "name", "team_id").where("name is not null")
+    sides = store.table("db_teams", "id", "matches_id").select(F.col("id").alias("team_id"), F.col("matches_id").alias("match_id"))
+    appearances = names.join(sides, "team_id").select("match_id", "name").distinct().join(dates, "match_id")
+    batted = (linked_balls(store, "batter_id", "runs_batter").groupBy("batter_id", "match_id")
+              .agg(F.count(F.lit(1)).alias("balls"), F.sum("runs_batter").alias("runs"))
+              .join(names.select(F.col("id").alias("batter_id"), "name"), "batter_id").join(dates, "match_id")
+              .groupBy("name", "match_date", "match_id").agg(F.sum("balls").alias("balls"), F.coalesce(F.sum("runs"), F.lit(0)).alias("runs"))
+              .groupBy("name", "match_date").agg(F.count(F.lit(1)).alias("matches"), F.sum("runs").alias("runs"), F.sum("balls").alias("balls")))
+    sums = ("matches", "runs", "balls")
+    asked = appearances.select("name", "match_date", *[F.lit(0).cast("bigint").alias(c) for c in sums]).distinct()
+    days = batted.unionByName(asked).groupBy("name", "match_date").agg(*[F.sum(c).alias(c) for c in sums])
+    reach = f"(PARTITION BY name ORDER BY match_date RANGE BETWEEN INTERVAL '{int(months)}' MONTH PRECEDING AND CURRENT ROW)"
+    earlier = days.select("name", "match_date", *[F.expr(f"sum({c}) OVER {reach} - {c}").alias(c) for c in sums])
+    return appearances.join(earlier, ["name", "match_date"]).select(
+        "match_id", "name", "match_date", *sums, strike_rate("runs", "balls").alias("strike_rate"))
