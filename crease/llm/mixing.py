@@ -36,14 +36,20 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: DataFrame, budge
     columns, null below the node it is for, and ``weight``; nodes without a row
     weigh 1; a node of weight 0 gives nothing, whatever its siblings leave over.
     """
+    def own(depth: int) -> Column:
+        """Weights that are for nodes of this depth."""
+        return reduce(lambda a, b: a & b, [F.col(c).isNull() for c in levels[depth:]], F.col(levels[depth - 1]).isNotNull())
+
     nodes = leaves.withColumn("room", F.col("tokens") * float(epochs))
+    for depth in range(1, len(levels) + 1):   # what lies at or below a node of weight 0 is no room for the branches above it
+        barred = weights.where(own(depth) & (F.col("weight") <= 0)).select(*levels[:depth], F.lit(0.0).alias("none")).distinct()
+        nodes = nodes.alias("n").join(barred.alias("w"), _same("n", "w", levels[:depth]), "left").select(
+            *[f"n.{c}" for c in levels], F.coalesce("w.none", "n.room").alias("room"))
     given = None
     for depth in range(1, len(levels) + 1):
         path, parent = levels[:depth], levels[: depth - 1]
-        own = reduce(lambda a, b: a & b, [F.col(c).isNull() for c in levels[depth:]],
-                     F.col(levels[depth - 1]).isNotNull())
         level = nodes.groupBy(path).agg(F.sum("room").alias("room")).alias("n").join(
-            weights.where(own).alias("w"), _same("n", "w", path), "left").select(
+            weights.where(own(depth)).alias("w"), _same("n", "w", path), "left").select(
             "n.*", F.greatest(F.coalesce("w.weight", F.lit(1.0)), F.lit(0.0)).cast("double").alias("weight"))
         if given is None:
             level = level.withColumn("share", F.lit(float(budget)))
@@ -110,8 +116,8 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: DataFrame, budget:
 
     used = F.col("p.whole") + F.when(F.xxhash64(F.lit(seed), F.col("p.whole"), F.col("d.doc_id")) <= F.col("p.last"), 1).otherwise(0)
     return (leafed.drop("epoch").alias("d").join(plan.alias("p"), _same("d", "p", names))
-            .select(*[F.col(f"d.`{c}`") for c in docs.columns if c != "epoch"], used.alias("used"))
-            .where("used > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("used") - 1))).drop("used"))
+            .select(*[F.col(f"d.`{c}`") for c in docs.columns if c != "epoch"],
+                    F.explode(F.when(used > 0, F.sequence(F.lit(0), used - 1))).alias("epoch")))
 
 
 def document_tree() -> dict[str, Column]:
