@@ -46,6 +46,20 @@ def learn_rotation(sample: np.ndarray, bits: int, steps: int = 40, seed: int = 0
     return mean, np.concatenate(found, axis=1)[:, :bits]
 
 
+def centred_similarity(sample: np.ndarray, similar: float) -> float:
+    """Cosine that two vectors right at the threshold have once the mean is taken off.
+
+    Where vectors share a direction, taking it off widens the angles between
+    them. Three quarters of the vectors keep at least the returned cosine.
+    Below a half, nearly all vectors are closer to each other than the threshold.
+    """
+    mean = sample.mean(axis=0)
+    square, along = mean @ mean, sample @ mean
+    inner = similar - (1 + similar) * along + square
+    lengths = np.sqrt(np.maximum((1 - 2 * along + square) * (1 - 2 * similar * along + square), 1e-12))
+    return float(np.clip(np.quantile(inner / lengths, 0.25), 0.5, similar))
+
+
 def table_plan(count: int, similar: float = SIMILAR, recall: float = RECALL) -> tuple[int, int]:
     """Bits of a table and number of tables for so many vectors."""
     bits = max(6, math.ceil(math.log2(max(count, 2))) - 8)
@@ -123,10 +137,10 @@ def linked_vectors(vectors: DataFrame, similar: float = SIMILAR, recall: float =
     width, count = widths
     clean = clean.where(F.size("embedding") == width).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
-    bits, tables = table_plan(count, similar, recall)
     rows = clean.where(unit_hash(F.col("vec_id"), seed=seed) < min(1.0, SAMPLE / count)).toPandas()
     sample = np.stack(rows["embedding"]) if len(rows) else np.eye(width)
     sample = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    bits, tables = table_plan(count, centred_similarity(sample, similar), recall)
     mean, projection = learn_rotation(sample, bits * tables, seed=seed)
     codes = stored(clean.mapInArrow(_coder(mean, projection, bits), "vec_id long, vector binary, keys array<long>"), "codes")
 
