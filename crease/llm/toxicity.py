@@ -63,7 +63,7 @@ def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hits[toxic].update({key: min(times, 5) for key, times in found.items()})
             docs[toxic].update(found.keys())
             hits[toxic][""] += len(words)
-        keys = [key for key in hits[1].keys() | hits[0].keys() if docs[1][key] + docs[0][key] > 1 or key == ""]
+        keys = list(hits[1].keys() | hits[0].keys())
         yield pa.record_batch({"key": pa.array(keys, pa.string()), **{
             name: pa.array([table[k][key] for key in keys], pa.int64())
             for name, table, k in (("toxic", hits, 1), ("clean", hits, 0), ("toxic_docs", docs, 1))}})
@@ -142,7 +142,7 @@ def _phrases(lexicon: Lexicon):
                     before, after = folded[max(0, start - 60): start].split()[-1:], folded[start: start + 120].split()[:2]
                     seen |= {" ".join(after), " ".join(before + after[:1])}
                 found[toxic].update(phrase for phrase in seen if " " in phrase)
-            keys = list(found[0].keys())
+            keys = list(found[0].keys() | found[1].keys())
             yield pa.record_batch({"key": pa.array(keys, pa.string()), "toxic": pa.array([found[1][k] for k in keys], pa.int64()),
                                    "clean": pa.array([found[0][k] for k in keys], pa.int64())})
     return count
