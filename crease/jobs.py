@@ -477,9 +477,16 @@ def upsert_redelivered_docs(spark: SparkSession, data_dir: str, target: str | No
 
 
 def compact_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge every landed version, then write the current rows together; report what was seen and what replaced."""
+    """Merge every landed version, then write the current rows together; report what was seen and what replaced.
+
+    In a ``target`` of the caller, replaced files stay until
+    :func:`crease.plans.merge.remove_replaced` is called, since others may still read them.
+    """
+    own = target is None
     target = target or new_work_dir(spark, "store")
     merge.replay_versions(spark, _versions(spark, data_dir), target)
     counts = loader.replaced_rows(spark, target)
     merge.compact(spark, target)
+    if own:
+        merge.remove_replaced(spark, target)
     return counts

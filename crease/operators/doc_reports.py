@@ -107,9 +107,10 @@ def runs_mismatch(docs: DataFrame) -> DataFrame:
         rules.as_int(F.col("d.runs.batter")).alias("runs_batter"),
         rules.as_int(F.col("d.runs.extras")).alias("runs_extras"),
         extras_sum.alias("extras_sum"), total.alias("runs_total"))
-    return rows.where((F.col("runs_extras") != F.col("extras_sum"))
-                      | (F.col("runs_total").isNotNull()
-                         & (F.col("runs_total") != F.col("runs_batter").cast("bigint") + F.col("runs_extras"))))
+    wrong = rows.where((F.col("runs_extras") != F.col("extras_sum"))
+                       | (F.col("runs_total").isNotNull()
+                          & (F.col("runs_total") != F.col("runs_batter").cast("bigint") + F.col("runs_extras"))))
+    return wrong.withColumn("extras_sum", F.col("extras_sum").try_cast("int"))
 
 
 def unresolved_names(docs: DataFrame) -> DataFrame:

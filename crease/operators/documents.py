@@ -8,13 +8,17 @@ document and no shuffle.
 Text leaves are read as strings (a JSON number in a text field is kept as its
 JSON text) and integer leaves are read as strings too, then checked to be
 32-bit integer literals, so a quoted whole number such as ``"50"`` is
-accepted while ``50.0``, a word or a number beyond 32 bits is not. The team
+accepted while ``50.0``, a word or a number beyond 32 bits is not. An object, a
+list, true or false in a text field is a wrong type and rejects the document. The team
 list is read as variants so that numbers and other non-text entries can be
 told apart from names and skipped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +47,24 @@ innings ARRAY<STRUCT<
 _corrupt_record STRING
 """
 
+# The same text fields with the JSON type of their values.
+TYPED_SCHEMA = """
+info STRUCT<
+  city: VARIANT, event: STRUCT<name: VARIANT>, gender: VARIANT, match_type: VARIANT,
+  outcome: STRUCT<winner: VARIANT, method: VARIANT, result: VARIANT, bowl_out: VARIANT, eliminator: VARIANT>,
+  players: MAP<STRING, ARRAY<VARIANT>>, team_type: VARIANT, venue: VARIANT>,
+innings ARRAY<STRUCT<
+  team: VARIANT,
+  overs: ARRAY<STRUCT<
+    deliveries: ARRAY<STRUCT<
+      batter: VARIANT, bowler: VARIANT, non_striker: VARIANT,
+      wickets: ARRAY<STRUCT<player_out: VARIANT, kind: VARIANT>>>>>>>>
+"""
+
+# What a document has if one of these fields may hold an object, a list, true or false; also escaped letters, which could spell its name.
+ODD_VALUE = (r'"(?:city|gender|match_type|team_type|venue|name|winner|method|result|bowl_out|eliminator|team|batter|bowler|non_striker|player_out|kind)"'
+             r'\s*:\s*[tf\[{]|\\u00[4-7]')
+
 PARSE_OPTIONS = {
     "allowSingleQuotes": "false",
     "columnNameOfCorruptRecord": "_corrupt_record",
@@ -96,10 +118,43 @@ def _last_value_counts(doc: Column) -> Column:
         doc.withField("info.players", once(doc["info"]["players"]))).withField("innings", innings)
 
 
+def _any_text(doc: Column, holds: Callable[[Column], Column]) -> Column:
+    """Whether ``holds`` is true of any value of the text fields."""
+    def any_of(*values: Column) -> Column:
+        return reduce(lambda a, b: a | b, [F.coalesce(holds(v), F.lit(False)) for v in values])
+
+    info = doc["info"]
+    top = any_of(info["event"]["name"], *[info[c] for c in ("city", "gender", "match_type", "team_type", "venue")],
+                 *[info["outcome"][c] for c in ("winner", "method", "result", "bowl_out", "eliminator")])
+    names = _exists(F.map_values(info["players"]), lambda team: _exists(team, holds))
+    return top | names | _exists(doc["innings"], lambda i: any_of(i["team"]) | _exists(i["overs"], lambda o: _exists(
+        o["deliveries"], lambda d: any_of(d["batter"], d["bowler"], d["non_striker"]) | _exists(
+            d["wickets"], lambda w: any_of(w["player_out"], w["kind"])))))
+
+
+def _mistyped(text: Column, doc: Column) -> Column:
+    """Whether a text field holds an object, a list, true or false.
+
+    The parser gives these as their JSON text. Only documents in which one may
+    stand in such a place are parsed again to see the types.
+    """
+    in_roster = _exists(F.map_values(doc["info"]["players"]), lambda team: _exists(
+        team, lambda v: F.substring(v, 1, 1).isin("{", "[") | v.isin("true", "false")))
+    doubtful = text.rlike(ODD_VALUE) | in_roster
+    typed = F.from_json(text, TYPED_SCHEMA, PARSE_OPTIONS)
+    # bound as a variable, so that the text is parsed once and not for every field
+    wrong = F.exists(F.array(typed), lambda found: _any_text(found, lambda v: F.schema_of_variant(v).rlike("^(OBJECT|ARRAY|BOOLEAN)")))
+    return F.when(doubtful, wrong).otherwise(F.lit(False))
+
+
 def parse_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``doc`` (the parsed document) and ``parsed`` (exactly one JSON object)."""
+    """Add ``doc`` (the parsed document) and ``parsed`` (exactly one JSON object).
+
+    A document with a wrong JSON type anywhere has a ``_corrupt_record``.
+    """
     doc = F.from_json(F.col(text_col), DOCUMENT_SCHEMA, PARSE_OPTIONS)
-    return (docs.withColumn("doc", doc).withColumn("doc", _last_value_counts(F.col("doc")))
+    checked = F.when(_mistyped(F.col(text_col), F.col("doc")), F.col("doc").withField("_corrupt_record", F.col(text_col))).otherwise(F.col("doc"))
+    return (docs.withColumn("doc", doc).withColumn("doc", _last_value_counts(F.col("doc"))).withColumn("doc", checked)
             .withColumn("parsed", _one_object(F.col(text_col), F.col("doc"))))
 
 

@@ -97,12 +97,20 @@ def merge(spark: SparkSession, target: str, docs: DataFrame,
 def compact(spark: SparkSession, target: str, reports: Sequence[IncrementalReport] = ()) -> None:
     """Write the current rows of all tables, and of ``reports``, together, so that readers have nothing to skip.
 
-    Folders that this process wrote and that are no longer read are removed.
+    What this replaces stays for the readers that are already open; see
+    :func:`remove_replaced`.
     """
     start_reports(spark, target, reports)
     store = loader.stored(spark, target)
     if len(store.of("documents")) > 1:
         store.compact(["documents", "status", *loader.ALL_TABLES, *[r.table for r in reports]])
+
+
+def remove_replaced(spark: SparkSession, target: str) -> None:
+    """Remove what loads and compactions have replaced and what stopped jobs left, as far as this process wrote it.
+
+    Call it once the readers that began before the last load or compaction are done.
+    """
     loader.stored(spark, target).remove_replaced()
 
 

@@ -2,8 +2,9 @@
 
 Spark has no ZIP reader, so archives are opened inside tasks with Python's
 ``zipfile`` through ``mapInPandas``: each task expands the archives of its
-own partition into member rows, and nothing passes through the driver. The
-Arrow batch size is kept small because one archive row can be large.
+own partition into member rows, and nothing passes through the driver. Spark
+limits the bytes of the batches it hands over, and members go back in small
+frames, one archive after another.
 
 An archive is unreadable when it cannot be opened or when any member fails
 to decompress or to match its CRC; it then yields one marker row and no
@@ -13,8 +14,10 @@ members.
 from __future__ import annotations
 
 import io
+import lzma
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,8 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EXPANDED_SCHEMA = ("archive string, modified timestamp_ntz, length bigint, member string, "
                    "n_bytes bigint, text string, readable boolean")
 
-# Archives handed to Python per Arrow batch; one archive may be many megabytes.
-ARCHIVES_PER_BATCH = 8
+# Text of members handed back to Spark at a time.
+FRAME_BYTES = 8 << 20
 
 
 def read_archives_table(spark: SparkSession, path: str) -> DataFrame:
@@ -56,28 +59,31 @@ def expand_one(content: bytes) -> list[tuple[str, int, str | None]] | None:
                 members.append((info.filename, len(data), _decode(data)))
             return members
     except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError,
-            NotImplementedError, RuntimeError, KeyError):
+            NotImplementedError, RuntimeError, KeyError, zlib.error, lzma.LZMAError):
         return None
 
 
 def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["archive", "modified", "length", "member", "n_bytes", "text", "readable"]
     for batch in batches:
-        rows = []
-        for path, modified, length, content in zip(batch["path"], batch["modified"], batch["length"],
-                                                   batch["content"]):
+        for path, modified, length, content in zip(batch["path"], batch["modified"], batch["length"], batch["content"]):
             members = expand_one(bytes(content)) if content is not None else None
             if members is None:
-                rows.append((path, modified, length, None, None, None, False))
-            else:
-                rows.extend((path, modified, length, m, n, t, True) for m, n, t in members)
-        yield pd.DataFrame(rows, columns=["archive", "modified", "length", "member", "n_bytes",
-                                          "text", "readable"])
+                yield pd.DataFrame([(path, modified, length, None, None, None, False)], columns=columns)
+                continue
+            rows, held = [], 0
+            for member, n_bytes, text in members:
+                rows.append((path, modified, length, member, n_bytes, text, True))
+                held += n_bytes
+                if held >= FRAME_BYTES:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=columns)
 
 
 def expand(archives: DataFrame) -> DataFrame:
     """Every archive expanded: one row per member, or one unreadable marker row per archive."""
-    spark = archives.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARCHIVES_PER_BATCH))
     return archives.select("path", "modified", "length", "content").mapInPandas(_expand, EXPANDED_SCHEMA)
 
 

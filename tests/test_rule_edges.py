@@ -30,6 +30,31 @@ def test_rejected(spark, change, reason):
     assert checked(spark, changed(change)).first()["reasons"] == [reason]
 
 
+def text_fields():
+    """Every text field of a document, as the path that leads to it."""
+    info = [("info", *path) for path in (("city",), ("gender",), ("match_type",), ("team_type",), ("venue",), ("event", "name"), ("players", "Alpha", 0))]
+    outcome = [("info", "outcome", name) for name in ("winner", "method", "result", "bowl_out", "eliminator")]
+    ball = ("innings", 0, "overs", 0, "deliveries", 2)
+    return [*info, *outcome, ("innings", 0, "team"), *[(*ball, name) for name in ("batter", "bowler", "non_striker")],
+            *[(*ball, "wickets", 0, name) for name in ("player_out", "kind")]]
+
+
+def test_only_texts_and_numbers_are_accepted_in_text_fields(spark):
+    rows, want = [], {}
+    for path in text_fields():
+        for value in (True, ["x"], {"x": 1}, 7, "true", "[x]"):
+            body = match()
+            place = body
+            for step in path[:-1]:
+                place = place[step]
+            place[path[-1]] = value
+            key = f"{path} {value!r}"
+            rows.append((key, json.dumps(body)))
+            want[key] = ["missing_field"] if isinstance(value, (bool, list, dict)) else []
+    found = documents.validate(documents.parse_documents(spark.createDataFrame(rows, "source string, text string"))).select("source", "reasons").collect()
+    assert {r["source"]: r["reasons"] for r in found} == want
+
+
 def test_last_value_of_a_repeated_key_counts(spark):
     body = json.dumps(match()).replace('{"wides": 1}', '{"wides": 7, "wides": 1}')
     extras = normalize.extras(normalize.prepare(checked(spark, body))).collect()

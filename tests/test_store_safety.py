@@ -105,6 +105,7 @@ def test_compaction_keeps_current_rows_once(spark, store, monkeypatch):
         merge.compact(spark, store, [reports.WIN_RECORDS])
         assert {name: loader.multiset_digest(loader.read_table(spark, store, name)) for name in loader.ALL_TABLES} == seen
         assert merge.read_report(spark, store, reports.WIN_RECORDS).collect() == record
+        merge.remove_replaced(spark, store)
         assert len(list(Path(store, "matches").glob("batch=*"))) == 1
     assert merge.merge(spark, store, docs(spark, ("b", 2, match()))) == 0
 
@@ -112,3 +113,15 @@ def test_compaction_keeps_current_rows_once(spark, store, monkeypatch):
 def test_digest_sees_where_a_null_stands(spark):
     left, right = (spark.createDataFrame([row], "a string, b string") for row in (("x", None), (None, "x")))
     assert loader.multiset_digest(left) != loader.multiset_digest(right)
+
+
+def test_a_reader_opened_before_compaction_finishes(spark, tmp_path):
+    store = str(tmp_path / "open")
+    loader.load(spark, docs(spark, ("a", 0, match()), ("b", 0, match())), store)
+    merge.merge(spark, store, docs(spark, ("a", 1, "{")))
+    reader = loader.read_table(spark, store, "deliveries")
+    merge.compact(spark, store)
+    assert reader.count() == loader.read_table(spark, store, "deliveries").count() == 12
+    merge.remove_replaced(spark, store)
+    assert loader.read_table(spark, store, "deliveries").count() == 12
+    assert len(list((tmp_path / "open" / "deliveries").glob("batch=*"))) == 1
