@@ -1,9 +1,9 @@
 """Quality rules: plain counts of a text's faults, and how much it reads like trusted text.
 
-The second rule compares two multinomials over hashed n-grams (words, and the
-character pairs that end them), one counted over trusted documents and one over
-the whole corpus. A text's score is the mean
-log-likelihood ratio of its n-grams, and every text is judged by one threshold.
+The second rule compares two multinomials over hashed n-grams (words, and pairs
+of neighbouring words), one counted over trusted documents and one over the
+whole corpus. A text's score is the mean log-likelihood ratio of its n-grams,
+and every text is judged by one threshold.
 All work is done with Spark's own functions.
 """
 
@@ -20,7 +20,7 @@ from crease.llm.tables import broadcast_if_small
 SPACE = " \t\n\x0b\f\r"
 SPACES = r"[\x20\x09-\x0D]+"
 CELLS = 10_000
-THRESHOLD = -0.25
+THRESHOLD = -0.05
 
 
 def words(text: Column) -> Column:
@@ -52,12 +52,11 @@ def faults(docs: DataFrame) -> DataFrame:
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, the
     characters ``# * $ % & | < >``; ``n_dup_lines``, the lines with a word that
     equal an earlier line; ``n_repeat_words``. A null or empty text has zeros.
-    ``_cells`` has the text's n-grams for scoring.
+    ``_hashes`` has a hash of each word for scoring.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "")
     counted = (docs.withColumn("_words", words(F.col("text"))).withColumn("_lines", lines)
-               .withColumn("_cells", ngram_cells("_words"))
                .withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
                .withColumn("n_words", F.size("_words").cast("long"))
                .withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))
@@ -66,14 +65,16 @@ def faults(docs: DataFrame) -> DataFrame:
                .drop("_words", "_lines"))
     windows = F.expr("""transform(slice(_hashes, 1, greatest(size(_hashes) - 4, 0)), (h, i) ->
         xxhash64(h, _hashes[i + 1], _hashes[i + 2], _hashes[i + 3], _hashes[i + 4]))""")
-    return (counted.withColumn("_windows", windows).drop("_hashes")
+    return (counted.withColumn("_windows", windows)
             .withColumn("n_repeat_words", repeated_words("_windows")).drop("_windows"))
 
 
-def ngram_cells(words: str) -> Column:
-    """Cells of the words in an array column and of the last two characters of each."""
-    return F.expr(f"""concat(transform({words}, w -> int(pmod(xxhash64(w), {CELLS}))),
-                             transform({words}, w -> int(pmod(xxhash64(substring(w, -2, 2), 2), {CELLS}))))""")
+def ngram_cells(h: str, i: str) -> tuple[str, str]:
+    """SQL for the cells of word ``h`` at place ``i`` of ``_hashes`` and of the pair it forms with the next word.
+
+    The last word forms its pair with the end of the text.
+    """
+    return f"int(pmod({h}, {CELLS}))", f"int(pmod(xxhash64({h}, get(_hashes, {i} + 1), 2), {CELLS}))"
 
 
 def cell_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
@@ -84,8 +85,9 @@ def cell_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """
     marked = docs.select("doc_id", "text").join(
         broadcast_if_small(trusted.select("doc_id").distinct().withColumn("good", F.lit(1))), "doc_id", "left")
-    counts = (marked.select("good", words(F.col("text")).alias("words"))
-              .select("good", F.explode(ngram_cells("words")).alias("cell"))
+    word, pair = ngram_cells("h", "i")
+    counts = (marked.select("good", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("_hashes"))
+              .select("good", F.explode(F.expr(f"concat(transform(_hashes, h -> {word}), transform(_hashes, (h, i) -> {pair}))")).alias("cell"))
               .groupBy("cell").agg(F.count("*").alias("all"), F.count("good").alias("good")).collect())
     every, good = sum(r["all"] for r in counts), sum(r["good"] for r in counts)
     ratios = [0.0] * CELLS
@@ -104,11 +106,12 @@ def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) ->
     on the text reads like trusted text. Every row is judged by itself, so
     repeated rows get equal results; other columns are kept.
     """
-    ratios = F.from_json(F.lit(json.dumps(cell_ratios(docs, trusted))), "array<double>")
-    scored = faults(docs)
-    total = F.aggregate("_cells", F.lit(0.0), lambda total, cell: total + F.get(ratios, cell))
+    ratios = f"from_json('{json.dumps(cell_ratios(docs, trusted))}', 'array<double>')"
+    word, pair = ngram_cells("h", "i")
+    total = F.expr(f"""aggregate(transform(_hashes, (h, i) -> get({ratios}, {word}) + get({ratios}, {pair})),
+                                 0D, (total, ratio) -> total + ratio)""")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (scored.withColumn("likeness", F.when(F.size("_cells") > 0, total / F.size("_cells"))).drop("_cells")
+    return (faults(docs).withColumn("likeness", F.when(F.col("n_words") > 0, total / (2 * F.col("n_words")))).drop("_hashes")
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("likeness") >= threshold, F.lit(False))))
 
