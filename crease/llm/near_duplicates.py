@@ -10,7 +10,9 @@ order. Each set indexes that many subsets, cheapest first: subsets seen in few
 documents before common ones, and larger ones before smaller. Small sets, whose
 subsets are few, index all subsets and also every subset less one shingle.
 Sets that share an indexed subset are candidates; groups of candidates are then
-compared exactly, shingle by shingle.
+compared exactly, shingle by shingle. Pages of one template can form a large
+group although none are similar. Large groups are therefore first cut into
+those whose sets share some of their rarest shingles, as similar sets must.
 
 Documents with equal sets count as one set throughout, so copies cost nothing.
 """
@@ -31,9 +33,10 @@ from crease.llm.tables import connected, stored
 WIDTH = 5
 SMALL = 16          # sets on levels below this also index subsets less one shingle
 FINE = 64           # levels below this have four segments for each shingle
-COMMON = 400_000    # how many of the most common subsets are known when ordering by cost
+COMMON = 400_000    # how many of the most common subsets or shingles are known when ordering by cost
 BLOCK = 1024        # most sets compared in one go
 SLICE = 2000        # documents hashed at a time
+COUNTED = 1 << 21   # shingles counted at a time
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
@@ -89,21 +92,42 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "print": pa.nulls(len(top), pa.int64()), "common": found[top].view(np.int64)})
 
 
-def _indexer(common: np.ndarray, cost: np.ndarray, buckets: int):
-    """Task function that gives each bucket the subsets indexed there and the sets that own them."""
+def _most_common(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes counted most often in ``common`` and ``times``, ascending, and the cost of each from 1 to 31."""
+    found = (counts.groupBy("common").agg(F.sum("times").alias("times"))
+             .orderBy(F.desc("times"), "common").limit(COMMON).toPandas())
+    hashes = found["common"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    cost = np.minimum(31, np.log2(found["times"].to_numpy(float) + 1) * 2).astype(np.uint64)
+    return hashes[order], cost[order]
+
+
+def _costs(common: np.ndarray, cost: np.ndarray):
+    """Function that looks up the cost of hashes; those not known to be common cost 0."""
     maybe = np.zeros(1 << 20, bool)
     maybe[common & np.uint64((1 << 20) - 1)] = True
 
+    def look_up(hashes: np.ndarray) -> np.ndarray:
+        rank = np.zeros(len(hashes), np.uint64)
+        if len(common):
+            ask = np.flatnonzero(maybe[hashes & np.uint64((1 << 20) - 1)])
+            at = np.minimum(np.searchsorted(common, hashes[ask]), len(common) - 1)
+            rank[ask] = np.where(common[at] == hashes[ask], cost[at], 0)
+        return rank
+
+    return look_up
+
+
+def _indexer(common: np.ndarray, cost: np.ndarray, buckets: int):
+    """Task function that gives each bucket the subsets indexed there and the sets that own them."""
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        look_up = _costs(common, cost)
         for _, values, begins, prints in _slices(batches):
             first = np.zeros(len(prints), bool)
             first[np.unique(prints, return_index=True)[1]] = True
             for hashes, of, many, need, whole in _subsets(values, begins):
-                rank = np.zeros(len(hashes), np.uint64)
-                if len(common):
-                    ask = np.flatnonzero(maybe[hashes & np.uint64((1 << 20) - 1)])
-                    at = np.minimum(np.searchsorted(common, hashes[ask]), len(common) - 1)
-                    rank[ask] = np.where(common[at] == hashes[ask], cost[at], 0)
+                rank = look_up(hashes)
                 key = ((of.astype(np.uint64) << np.uint64(48)) | (rank << np.uint64(43))
                        | ((15 - np.minimum(many, 15)).astype(np.uint64) << np.uint64(39)) | (hashes >> np.uint64(25)))
                 order = np.argsort(key)
@@ -143,19 +167,93 @@ def _meet(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     return pairs.assign(subset=None)[["subset", "a", "b"]]
 
 
+def _wanted_cells(prints: DataFrame, cells: int = 1 << 20) -> np.ndarray:
+    """Which cells the fingerprints in the column ``print`` fall into, so that tasks can pass over most other sets."""
+    wanted = np.zeros(cells, bool)
+    wanted[[r[0] for r in prints.select(F.pmod("print", F.lit(cells)).cast("int")).distinct().collect()]] = True
+    return wanted
+
+
+def _chosen(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Fingerprints and shingles of the distinct sets that fall into a wanted cell."""
+    for _, values, begins, prints in _slices(batches):
+        found, first = np.unique(prints, return_index=True)
+        chosen = wanted[found % len(wanted)]
+        yield found[chosen], [values[begins[k]: begins[k + 1]] for k in first[chosen]]
+
+
 def _sets(wanted: np.ndarray):
     """Task function that returns the sets whose fingerprint falls into a wanted cell."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, values, begins, prints in _slices(batches):
-            found, first = np.unique(prints, return_index=True)
-            chosen = wanted[found % len(wanted)]
-            yield pa.record_batch({"print": found[chosen], "shingles": pa.array(
-                [values[begins[k]: begins[k + 1]].tobytes() for k in first[chosen]], pa.binary())})
+        for prints, sets in _chosen(batches, wanted):
+            yield pa.record_batch({"print": prints, "shingles": pa.array([x.tobytes() for x in sets], pa.binary())})
+
+    return collect
+
+
+def _shingle_counts(wanted: np.ndarray):
+    """Task function that counts the shingles that several of the wanted sets share."""
+
+    def counts(held: list[np.ndarray]) -> pa.RecordBatch:
+        found, times = np.unique(np.concatenate(held), return_counts=True)
+        top = np.argsort(-times, kind="stable")[: COMMON // 20]
+        top = top[times[top] > 2]
+        return pa.record_batch({"common": found[top].view(np.int64), "times": times[top]})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for _, sets in _chosen(batches, wanted):
+            for shingles in sets:
+                held.append(shingles)
+                size += len(shingles)
+                if size >= COUNTED:
+                    yield counts(held)
+                    held, size = [], 0
+        if held:
+            yield counts(held)
+
+    return count
+
+
+def _rarest(wanted: np.ndarray, common: np.ndarray, cost: np.ndarray):
+    """Task function that returns the fifth of each wanted set's shingles that come first by cost, and one more."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        look_up = _costs(common, cost)
+        for prints, sets in _chosen(batches, wanted):
+            rare = [x[np.lexsort((x, look_up(x)))[: len(x) // 5 + 1]].view(np.int64) for x in sets]
+            yield pa.record_batch({"print": prints, "n_shingles": pa.array(map(len, sets), pa.int64()),
+                                   "rare": pa.array(rare, pa.list_(pa.int64()))})
 
     return collect
 
 
+def _finer(texts: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Clusters in which those of more than a block are cut into sets that share rare shingles.
+
+    Take two linked sets of sizes r <= s, both in the order of cost. They share
+    at least 8/9 of r and 4/5 of s, so the first shingle they share is among
+    the first r // 9 + 1 of the smaller and s // 5 + 1 of the larger set. Sets
+    that so meet stay together. The shingles of a template are common and come
+    last, so they tie no pages that differ in more than that.
+    """
+    large = clusters.groupBy("root").agg(F.count("*").alias("size")).where(F.col("size") > BLOCK).select("root")
+    prints = stored(clusters.join(large, "root", "left_semi").select(F.col("node").alias("print")), "large-clusters")
+    if prints.isEmpty():
+        return clusters
+    wanted = _wanted_cells(prints)
+    common, cost = _most_common(texts.mapInArrow(_shingle_counts(wanted), "common long, times long"))
+    rare = stored(texts.mapInArrow(_rarest(wanted, common, cost), "print long, n_shingles long, rare array<long>")
+                  .join(prints, "print", "left_semi").dropDuplicates(["print"])
+                  .select("print", "n_shingles", F.posexplode("rare").alias("place", "shingle"))
+                  .select("print", "shingle", F.expr("place <= n_shingles div 9").alias("early")), "rare-shingles")
+    first = (rare.groupBy("shingle").agg(F.min("print").alias("b"), F.max("early").alias("early"), F.count("*").alias("sets"))
+             .where("early and sets > 1").select("shingle", "b"))
+    finer = connected(rare.join(first, "shingle").select(F.col("print").alias("a"), "b"))
+    return clusters.join(large, "root", "left_anti").select("node", "root").unionByName(finer)
+
+
 def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
     """Position of the first set of each set's group, where groups are joined by links."""
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
@@ -198,23 +296,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     whole word sequence as its one shingle. Repeated rows of one id give
     repeated rows. An empty table gives an empty one.
     """
-    spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
     measured = stored(texts.mapInArrow(_measure, "doc_id long, n_shingles long, print long, common long"), "sets")
     each = measured.where("common is null").drop("common")
-    common = (measured.where("common is not null").groupBy("common").agg(F.sum("n_shingles").alias("times"))
-              .orderBy(F.desc("times"), "common").limit(COMMON).toPandas().sort_values("common"))
-    hashes = common["common"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    cost = np.minimum(31, np.log2(common["times"].to_numpy(float) + 1) * 2).astype(np.uint64)
+    common, cost = _most_common(measured.where("common is not null").select("common", F.col("n_shingles").alias("times")))
     buckets = max(64, each.count() // 1000)
 
-    found = stored(texts.mapInArrow(_indexer(hashes[order], cost[order], buckets), "bucket long, subsets binary, owners binary")
+    found = stored(texts.mapInArrow(_indexer(common, cost, buckets), "bucket long, subsets binary, owners binary")
                    .groupBy("bucket").applyInPandas(_meet, "subset long, a long, b long"), "candidates")
     shared = found.where("subset is not null").select("subset", "a").distinct()
     first = shared.groupBy("subset").agg(F.min("a").alias("b"))
     ties = found.where("subset is null").select("a", "b").unionByName(shared.join(first, "subset").select("a", "b"))
-    clusters = stored(connected(ties), "clusters")
+    clusters = stored(_finer(texts, connected(ties)), "clusters")
 
     # documents with the same set are compared once; large clusters are compared block against block
     chunk = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK))
@@ -222,11 +315,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = (clusters.join(clusters.groupBy("root").agg(F.count("*").alias("size")), "root")
                .select(F.col("node").alias("print"), "root", chunk.alias("chunk"), last.alias("last")))
     members = stored(members, "members")
-    cells = 1 << 20
-    wanted = np.zeros(cells, bool)
-    wanted[[r[0] for r in members.select(F.pmod("print", F.lit(cells)).cast("int")).distinct().collect()]] = True
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("last")))
-    blocks = (texts.mapInArrow(_sets(wanted), "print long, shingles binary").dropDuplicates(["print"]).join(members, "print")
+    blocks = (texts.mapInArrow(_sets(_wanted_cells(members)), "print long, shingles binary").dropDuplicates(["print"]).join(members, "print")
               .select("print", "shingles", "root", "chunk", other.alias("other"))
               .select("print", "shingles", "root", F.least("chunk", "other").alias("left"),
                       F.greatest("chunk", "other").alias("right"))
