@@ -10,9 +10,11 @@ order. Each set indexes that many subsets, cheapest first: subsets seen in few
 documents before common ones, and larger ones before smaller. Small sets, whose
 subsets are few, index all subsets and also every subset less one shingle.
 Sets that share an indexed subset are candidates; groups of candidates are then
-compared exactly, shingle by shingle. Pages of one template can form a large
-group although none are similar. Large groups are therefore first cut into
-those whose sets share some of their rarest shingles, as similar sets must.
+compared exactly, shingle by shingle. In a large table, chains of candidates
+connect ever more sets; such chains are cut into the sets that share subsets.
+Pages of one template can still form a large group although none are similar.
+Large groups are therefore cut again into those whose sets share some of their
+rarest shingles, as similar sets must.
 
 Documents with equal sets count as one set throughout, so copies cost nothing.
 """
@@ -229,8 +231,29 @@ def _rarest(wanted: np.ndarray, common: np.ndarray, cost: np.ndarray):
     return collect
 
 
-def _finer(texts: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Clusters in which those of more than a block are cut into sets that share rare shingles.
+def _groups(ties: DataFrame) -> DataFrame:
+    """Groups of sets to compare with each other: ``node`` and the group's ``root``.
+
+    A tie leads from a set ``a`` to the smallest set ``b`` that owns the same
+    key, so all owners of a key are tied to one ``b``. Connected sets form one
+    group. Where chains of ties connect more than a block, the sets tied to the
+    same ``b`` form a group instead: a set is then copied once for each of its
+    ties, and not once for each block of a cluster that grows with the table.
+    """
+    ties = stored(ties.distinct(), "ties")
+    clusters = stored(connected(ties), "clusters")
+    chained = clusters.groupBy("root").agg(F.count("*").alias("size")).where(F.col("size") > BLOCK).select("root")
+    chained = stored(clusters.join(chained, "root", "left_semi"), "chained")
+    if chained.isEmpty():
+        return clusters
+    centres = ties.where("a <> b").join(chained.select(F.col("node").alias("b")), "b", "left_semi")
+    stars = centres.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+        centres.select(F.col("b").alias("node"), F.col("b").alias("root"))).distinct()
+    return clusters.join(chained.select("root").distinct(), "root", "left_anti").select("node", "root").unionByName(stars)
+
+
+def _finer(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Groups in which those of more than a block are cut into sets that share rare shingles.
 
     Take two linked sets of sizes r <= s, both in the order of cost. They share
     at least 8/9 of r and 4/5 of s, so the first shingle they share is among
@@ -238,10 +261,10 @@ def _finer(texts: DataFrame, clusters: DataFrame) -> DataFrame:
     that so meet stay together. The shingles of a template are common and come
     last, so they tie no pages that differ in more than that.
     """
-    large = clusters.groupBy("root").agg(F.count("*").alias("size")).where(F.col("size") > BLOCK).select("root")
-    prints = stored(clusters.join(large, "root", "left_semi").select(F.col("node").alias("print")), "large-clusters")
+    large = groups.groupBy("root").agg(F.count("*").alias("size")).where(F.col("size") > BLOCK).select("root")
+    prints = stored(groups.join(large, "root", "left_semi").select(F.col("node").alias("print")).distinct(), "large-groups")
     if prints.isEmpty():
-        return clusters
+        return groups
     wanted = _wanted_cells(prints)
     common, cost = _most_common(texts.mapInArrow(_shingle_counts(wanted), "common long, times long"))
     rare = stored(texts.mapInArrow(_rarest(wanted, common, cost), "print long, n_shingles long, rare array<long>")
@@ -250,8 +273,8 @@ def _finer(texts: DataFrame, clusters: DataFrame) -> DataFrame:
                   .select("print", "shingle", F.expr("place <= n_shingles div 9").alias("early")), "rare-shingles")
     first = (rare.groupBy("shingle").agg(F.min("print").alias("b"), F.max("early").alias("early"), F.count("*").alias("sets"))
              .where("early and sets > 1").select("shingle", "b"))
-    finer = connected(rare.join(first, "shingle").select(F.col("print").alias("a"), "b"))
-    return clusters.join(large, "root", "left_anti").select("node", "root").unionByName(finer)
+    finer = _groups(rare.join(first, "shingle").select(F.col("print").alias("a"), "b"))
+    return groups.join(large, "root", "left_anti").select("node", "root").unionByName(finer).distinct()
 
 
 def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
@@ -307,9 +330,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = found.where("subset is not null").select("subset", "a").distinct()
     first = shared.groupBy("subset").agg(F.min("a").alias("b"))
     ties = found.where("subset is null").select("a", "b").unionByName(shared.join(first, "subset").select("a", "b"))
-    clusters = stored(_finer(texts, connected(ties)), "clusters")
+    clusters = stored(_finer(texts, stored(_groups(ties), "groups")), "groups")
 
-    # documents with the same set are compared once; large clusters are compared block against block
+    # documents with the same set are compared once; large groups are compared block against block
     chunk = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK))
     last = (F.ceil(F.col("size") / BLOCK) - 1).cast("long")
     members = (clusters.join(clusters.groupBy("root").agg(F.count("*").alias("size")), "root")
