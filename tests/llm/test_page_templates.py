@@ -50,3 +50,14 @@ def test_pages_of_a_template_are_not_compared(spark, monkeypatch):
     one_cluster = connected(prints.select(F.col("print").alias("a"), F.lit(least).alias("b")))
     assert one_cluster.count() == 300
     assert near_duplicates._finer(rows, one_cluster).count() == 0
+
+
+def test_chains_of_candidates_are_not_compared_as_a_whole(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    chain = [(k + 1, k) for k in range(200)]
+    groups = near_duplicates._groups(spark.createDataFrame(chain, "a long, b long")).collect()
+    members = {}
+    for row in groups:
+        members.setdefault(row["root"], set()).add(row["node"])
+    assert all(any({a, b} <= found for found in members.values()) for a, b in chain)
+    assert len(groups) <= 2 * len(chain) and max(map(len, members.values())) <= 4
