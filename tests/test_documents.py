@@ -5,7 +5,8 @@ import json
 import pytest
 
 from crease import jobs
-from docs import LISTING_SCHEMA, expected_status, listing_rows
+from crease.operators import documents, normalize
+from docs import LISTING_SCHEMA, expected_status, listing_rows, match
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +108,15 @@ def test_folder_of_files_reads_whole_documents(spark, tmp_path):
     rejects = doc_reports.document_rejects(documents.validate(documents.parse_documents(docs))).collect()
     assert sorted(r.source.rsplit("/", 1)[1] for r in rejects) == ["array.json", "truncated.json"]
     assert docs.count() == len(chosen)
+
+
+def test_names_on_balls_are_searched_without_lambda_functions(spark):
+    # made-up match in which a name is on the roster twice and one entry is null
+    body = match()
+    body["info"]["players"]["Alpha"] = [None, "Alpha P0", "Alpha P0", "Alpha P1"]
+    docs = spark.createDataFrame([("a.json", json.dumps(body))], "source string, text string")
+    balls = normalize.deliveries(normalize.prepare(documents.parse_documents(docs)))
+    ids = {(r.batter, r.batter_id, r.batter_known) for r in balls.where("innings_pos = 0").collect()}
+    assert ids == {("Alpha P0", "a.json#t0p1", True), ("Alpha P1", "a.json#t0p3", True), ("Alpha P2", None, False)}
+    each_ball = balls._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
+    assert "lambda" not in each_ball
