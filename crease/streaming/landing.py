@@ -27,11 +27,16 @@ LISTING_SCHEMA = "path string, feed string, modified timestamp_ntz, body string"
 DOCS_SCHEMA = "source string, modified timestamp_ntz, text string"
 
 
-def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """New listing files of ``folder`` as a stream, oldest files first."""
-    return (spark.readStream.schema(LISTING_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1, bytes_per_batch: int | None = None) -> DataFrame:
+    """New listing files of ``folder`` as a stream, oldest files first.
+
+    Every micro-batch is merged by itself, which costs some seconds however few
+    rows it brings. With ``bytes_per_batch`` a micro-batch
+    takes files up to that size, so the number of merges does not depend on how
+    many files the same rows came in.
+    """
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(LISTING_SCHEMA).option(*limit).parquet(folder)
 
 
 def ensure_store(spark: SparkSession, target: str, reports: Sequence[merge.IncrementalReport] = ()) -> None:

@@ -150,6 +150,16 @@ def test_stream_load_equals_fresh_load(spark, tmp_path):
     assert _digests(spark, target) == _digests(spark, fresh_target)
 
 
+def test_many_small_files_are_merged_together(spark, tmp_path):
+    rows = _redelivered_rows()
+    folder, target = str(tmp_path / "landing"), str(tmp_path / "streamed")
+    spark.createDataFrame(rows, LISTING_SCHEMA).repartition(len(rows)).write.parquet(folder)
+    landing.stream_load(spark, landing.landing_stream(spark, folder, bytes_per_batch=1 << 30), target, str(tmp_path / "ckpt"))
+    assert len(loader.stored(spark, target).of("documents")) == 2   # the empty start and one merge
+    loader.load(spark, _docs(spark, rows), str(tmp_path / "fresh"))
+    assert _digests(spark, target) == _digests(spark, str(tmp_path / "fresh"))
+
+
 def test_stored_tables_read_back_exactly(spark, fresh):
     target, _ = fresh
     written = loader.tables_from(loader.read_documents(spark, target))
