@@ -7,7 +7,7 @@ levels, ``violations``, ``reasons``, ``status``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions import rules
@@ -115,14 +115,13 @@ def runs_mismatch(docs: DataFrame) -> DataFrame:
 
 def unresolved_names(docs: DataFrame) -> DataFrame:
     """Names on balls and dismissals that equal no player of the same match."""
-    balls = normalize.deliveries(docs)
-    roles = balls.select("source", F.explode(F.array(*[
-        F.struct(F.lit(role).alias("role"), F.col(role).alias("name"), F.col(f"{role}_known").alias("known"))
-        for role in ("batter", "bowler", "non_striker")])).alias("r")).select("source", "r.*")
-    outs = normalize.wickets(docs).select(
-        "source", F.lit("player_out").alias("role"), F.col("player_out").alias("name"),
-        F.col("player_out_known").alias("known"))
-    return (roles.unionByName(outs).where(~F.col("known"))
+    def named(role: str, name: Column) -> Column:
+        return F.struct(F.lit(role).alias("role"), name.alias("name"))
+
+    outs = F.transform(F.coalesce("d.wickets", F.array()), lambda w: named("player_out", w["player_out"]))
+    names = F.concat(F.array(*[named(role, F.col(f"d.{role}")) for role in ("batter", "bowler", "non_striker")]), outs)
+    unknown = F.filter(names, lambda n: ~normalize._player_known(n["name"]))
+    return (normalize._ball_rows(docs).select("source", F.inline(unknown))
             .groupBy("source", "role", "name").agg(F.count(F.lit(1)).alias("occurrences")))
 
 

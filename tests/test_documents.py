@@ -5,7 +5,7 @@ import json
 import pytest
 
 from crease import jobs
-from crease.operators import documents, normalize
+from crease.operators import doc_reports, documents, normalize
 from docs import LISTING_SCHEMA, expected_status, listing_rows, match
 
 
@@ -120,3 +120,19 @@ def test_names_on_balls_are_searched_without_lambda_functions(spark):
     assert ids == {("Alpha P0", "a.json#t0p1", True), ("Alpha P1", "a.json#t0p3", True), ("Alpha P2", None, False)}
     each_ball = balls._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
     assert "lambda" not in each_ball
+
+
+def test_unresolved_names_parse_each_document_once(spark):
+    # made-up match with a name on balls and a dismissal that is on no roster
+    body = match()
+    body["innings"][0]["overs"][0]["deliveries"][0] |= {"batter": "Nobody", "wickets": [{"player_out": "Nobody", "kind": "bowled"}]}
+    docs = spark.createDataFrame([("a.json", json.dumps(body))], "source string, text string")
+    found = doc_reports.unresolved_names(normalize.prepare(documents.validate(documents.parse_documents(docs))))
+    assert {tuple(r) for r in found.collect()} == {("a.json", "batter", "Nobody", 1), ("a.json", "player_out", "Nobody", 1)}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+
+
+def test_texts_are_not_searched_for_wrong_types(spark):
+    docs = spark.createDataFrame([("a.json", json.dumps(match()))], "source string, text string")
+    plan = documents.parse_documents(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "city|gender" not in plan
