@@ -5,47 +5,48 @@ Input are prepared documents (:func:`crease.operators.normalize.prepare`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions import rules
-from crease.operators import normalize
 from crease.operators.batting import NOT_BOWLER_WICKETS
 from crease.operators.documents import keep_where
 
 
+def innings_balls(docs: DataFrame) -> DataFrame:
+    """Every innings with all its ``balls`` in order: ``source, innings_pos, team, balls``."""
+    innings = docs.select("source", F.posexplode(F.coalesce("doc.innings", F.array())).alias("innings_pos", "inn"))
+    balls = F.flatten(F.transform(F.coalesce("inn.overs", F.array()), lambda o: F.coalesce(o["deliveries"], F.array())))
+    return innings.select("source", F.col("innings_pos").cast("int").alias("innings_pos"), F.col("inn.team").alias("team"), balls.alias("balls"))
+
+
 def batting_scorecards(docs: DataFrame) -> DataFrame:
     """One row per innings and name that bats, stands at the other end or is dismissed in it.
 
     Names are placed in the order in which they first occur. The last
     dismissal of a name counts. A wicket that is not the bowler's has no
-    bowler. Balls are summed up inside each scan task before the shuffle.
+    bowler. A document holds its innings whole, so a card is made where it is read.
     """
-    d = F.col("d")
-    no_kind = F.lit(None).cast("string")
-
-    def seen(name: Column, step: Column, runs: Column, out: bool, kind: Column = no_kind) -> Column:
-        return F.struct(name.alias("batter"), step.alias("step"), runs.alias("scored"), F.lit(out).alias("out"), kind.alias("kind"))
-
-    no_runs = F.lit(None).cast("int")
-    names = F.concat(
-        F.array(seen(d["batter"], F.lit(0), F.coalesce(rules.as_int(d["runs"]["batter"]), F.lit(0)), False),
-                seen(d["non_striker"], F.lit(1), no_runs, False)),
-        F.transform(F.coalesce(d["wickets"], F.array()), lambda w, k: seen(w["player_out"], k + 2, no_runs, True, w["kind"])))
-    rows = (normalize._ball_rows(docs)
-            .select("source", "innings_pos", "team", "over_pos", "ball_pos", d["bowler"].alias("bowler"), F.inline(names))
-            .where(F.col("batter").isNotNull()))
-    at = ("over_pos", "ball_pos", "step")
-    cards = rows.groupBy("source", "innings_pos", "batter").agg(
-        F.first("team").alias("team"), F.min(F.struct(*at)).alias("first"),
-        F.coalesce(F.sum("scored"), F.lit(0)).cast("bigint").alias("runs"), F.count("scored").alias("balls"),
-        F.count_if(F.col("scored") == 4).alias("fours"), F.count_if(F.col("scored") == 6).alias("sixes"),
-        F.max(F.when(F.col("out"), F.struct(*at, "kind", "bowler"))).alias("wicket"))
-    order = Window.partitionBy("source", "innings_pos").orderBy("first")
+    present = F.flatten(F.transform("balls", lambda d: F.concat(
+        F.array(d["batter"], d["non_striker"]), F.coalesce(d["wickets"]["player_out"], F.array()))))
+    outs = F.flatten(F.transform("balls", lambda d: F.transform(F.coalesce(d["wickets"], F.array()), lambda w: F.struct(
+        w["player_out"].alias("name"), w["kind"].alias("kind"), d["bowler"].alias("bowler")))))
+    innings = innings_balls(docs).select(
+        "source", "innings_pos", "team", F.col("balls.batter").alias("batters"), outs.alias("outs"),
+        F.transform(F.col("balls.runs.batter"), lambda runs: F.coalesce(rules.as_int(runs), F.lit(0))).alias("scored"),
+        F.filter(F.array_distinct(present), lambda name: name.isNotNull()).alias("names"))
+    cards = F.transform("names", lambda name, k: F.struct(
+        name.alias("batter"), (k + 1).alias("place"), F.filter("scored", lambda _, ball: F.get("batters", ball) == name).alias("faced"),
+        F.try_element_at(F.filter("outs", lambda out: out["name"] == name), F.lit(-1)).alias("wicket")))
     credited = ~F.coalesce(F.col("wicket.kind").isin(list(NOT_BOWLER_WICKETS)), F.lit(False))
-    return cards.select(
-        "source", F.col("innings_pos").cast("int").alias("innings_pos"), "batter", "team",
-        F.row_number().over(order).alias("place"), "runs", "balls", "fours", "sixes",
+
+    def hits(runs: int) -> Column:
+        return F.size(F.filter("faced", lambda r: r == runs)).cast("bigint")
+
+    return innings.select("source", "innings_pos", "team", F.inline(cards)).select(
+        "source", "innings_pos", "batter", "team", "place",
+        F.aggregate("faced", F.lit(0).cast("bigint"), lambda total, r: total + r).alias("runs"), F.size("faced").cast("bigint").alias("balls"),
+        hits(4).alias("fours"), hits(6).alias("sixes"),
         F.col("wicket.kind").alias("kind"), F.when(credited, F.col("wicket.bowler")).alias("bowler"))
 
 
