@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crease.functions import rules
 from crease.operators.batting import ILLEGAL_BALL_EXTRAS
 from crease.operators.documents import keep_where
-from crease.operators.scorecards import innings_runs
+from crease.operators.scorecards import innings_balls, innings_runs
 
 BALLS_PER_OVER = 6
 WICKETS = 10
@@ -60,27 +60,29 @@ def partnerships(docs: DataFrame) -> DataFrame:
     A partnership ends with a ball that brings any dismissal. It is named after
     the two batters on its first ball; ``runs_1`` and ``runs_2`` are what each of
     them scored. Together, the partnerships of an innings hold all of its balls
-    and runs.
+    and runs. A document holds its innings whole, so each is cut where it is read.
     """
-    d = F.col("d")
-    balls = balls_with_totals(docs, d["batter"].alias("batter"), d["non_striker"].alias("non_striker"),
-                              F.coalesce(rules.as_int(d["runs"]["batter"]), F.lit(0)).alias("scored"))
-    by_batter = F.struct("over_pos", "ball_pos", "batter", "non_striker")
-    # balls are added up by batter first, so that no partnership has to be gathered to know its first ball
-    shares = balls.groupBy("source", "innings_pos", F.col("parted_before").alias("earlier"), "batter").agg(
-        F.first("team").alias("team"), F.min(by_batter).alias("first"), F.sum("runs").alias("runs"), F.count("*").alias("balls"),
-        F.sum("scored").alias("scored"), F.max("parted").alias("parted"))
-    found = shares.groupBy("source", "innings_pos", "earlier").agg(
-        F.first("team").alias("team"), F.min("first").alias("first"), F.sum("runs").alias("runs"), F.sum("balls").alias("balls"),
-        F.map_from_entries(F.collect_list(F.struct("batter", "scored"))).alias("scored"), F.max("parted").alias("parted"))
-
-    def share(name: str) -> Column:
-        return F.coalesce(F.try_element_at("scored", F.col(f"first.{name}")), F.lit(0)).cast("bigint")
+    innings = innings_balls(docs)
+    ends = F.transform(F.col("balls.wickets"), lambda w, k: F.when(F.size(w) > 0, k + 1))
+    cuts = F.array_distinct(F.concat(F.array(F.lit(0)), F.filter(ends, lambda end: end.isNotNull()), F.array(F.size("balls"))))
+    pieces = F.transform("cuts", lambda cut, k: F.slice("balls", cut + 1, F.coalesce(F.get("cuts", k + 1), cut) - cut))
+    found = (innings.withColumn("cuts", cuts).select("source", "innings_pos", "team", F.posexplode(pieces).alias("earlier", "piece"))
+             .where(F.size("piece") > 0))
+    zero = F.lit(0).cast("bigint")
+
+    def scored(d: Column) -> Column:
+        return F.coalesce(rules.as_int(d["runs"]["batter"]), F.lit(0))
+
+    def share(role: str) -> Column:
+        name = F.get("piece", 0)[role]
+        return F.aggregate("piece", zero, lambda total, d: total + F.when(d["batter"] == name, scored(d)).otherwise(F.lit(0)))
 
     return found.select(
-        "source", F.col("innings_pos").cast("int").alias("innings_pos"), (F.col("earlier") + 1).cast("int").alias("number"), "team",
-        F.col("first.batter").alias("batter_1"), F.col("first.non_striker").alias("batter_2"), "runs", "balls",
-        share("batter").alias("runs_1"), share("non_striker").alias("runs_2"), (F.col("parted") > 0).alias("broken"))
+        "source", "innings_pos", (F.col("earlier") + 1).cast("int").alias("number"), "team",
+        F.get("piece", 0)["batter"].alias("batter_1"), F.get("piece", 0)["non_striker"].alias("batter_2"),
+        F.aggregate("piece", zero, lambda total, d: total + scored(d) + F.coalesce(rules.as_int(d["runs"]["extras"]), F.lit(0))).alias("runs"),
+        F.size("piece").cast("bigint").alias("balls"), share("batter").alias("runs_1"), share("non_striker").alias("runs_2"),
+        F.coalesce(F.size(F.get("piece", F.size("piece") - 1)["wickets"]) > 0, F.lit(False)).alias("broken"))
 
 
 def _best_cut(weight: np.ndarray, excess: np.ndarray, inside: np.ndarray) -> np.ndarray:

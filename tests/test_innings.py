@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from crease.operators import chases, innings, normalize
+from crease.operators import chases, innings, normalize, scorecards
 from crease.operators.doc_reports import accepted
 from crease.operators.documents import parse_documents, validate
 from docs import match
@@ -41,6 +41,13 @@ def test_partnerships_hold_all_balls_of_an_innings(spark):
         ("m", 0, 3, "Alpha", "D", "D", 4, 2, 3, 3, False), ("m", 1, 1, "Beta", "X", "Y", 1, 1, 1, 0, True)]
 
 
+def test_reports_on_one_innings_keep_its_balls_together(spark):
+    docs = prepared(spark, {"m": played([ball("A", "B", 4), ball("B", "A", 0, ["B"])])})
+    for report in (innings.partnerships, scorecards.batting_scorecards):
+        plan = report(docs)._jdf.queryExecution().optimizedPlan().toString()
+        assert "Window" not in plan and "Aggregate" not in plan   # neither sorts nor shuffles balls
+
+
 def test_monotone_fit_is_the_closest_one():
     draw = np.random.default_rng(2)
     for _ in range(60):
