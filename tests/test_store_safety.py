@@ -115,6 +115,11 @@ def test_digest_sees_where_a_null_stands(spark):
     assert loader.multiset_digest(left) != loader.multiset_digest(right)
 
 
+def test_digest_counts_repeated_rows_in_any_order(spark):
+    first, second, third = (spark.createDataFrame([(x,) for x in rows], "a string") for rows in ("xxy", "yxx", "xyy"))
+    assert loader.multiset_digest(first) == loader.multiset_digest(second) != loader.multiset_digest(third)
+
+
 def test_a_reader_opened_before_compaction_finishes(spark, tmp_path):
     store = str(tmp_path / "open")
     loader.load(spark, docs(spark, ("a", 0, match()), ("b", 0, match())), store)
