@@ -120,6 +120,13 @@ def test_digest_counts_repeated_rows_in_any_order(spark):
     assert loader.multiset_digest(first) == loader.multiset_digest(second) != loader.multiset_digest(third)
 
 
+def test_versions_are_shuffled_once(spark):
+    versions = docs(spark, ("a", 1, "{"), ("a", 1, "{"), ("a", 2, "{"), ("b", 2, "{"))
+    found = merge.in_rounds(versions)
+    assert sorted(found.groupBy("source", "round").count().collect()) == [("a", 1, 1), ("a", 2, 1), ("b", 1, 1)]
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_a_reader_opened_before_compaction_finishes(spark, tmp_path):
     store = str(tmp_path / "open")
     loader.load(spark, docs(spark, ("a", 0, match()), ("b", 0, match())), store)
