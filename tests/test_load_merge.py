@@ -166,3 +166,15 @@ def test_stored_tables_read_back_exactly(spark, fresh):
     report = loader.roundtrip_report(spark, target, written).collect()
     assert {r.table_name for r in report} == set(loader.ALL_TABLES)
     assert all(r.identical and r.rows_written == r.rows_read for r in report)
+
+
+def test_tables_without_balls_do_not_read_them(spark, fresh, capsys):
+    target, _ = fresh
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    tables = loader.tables_from(loader.read_documents(spark, target))
+    read = {}
+    for name in ("matches", "teams", "outcomes", "players", "innings", "deliveries"):
+        tables[name].explain()
+        read[name] = "non_striker:" in capsys.readouterr().out
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert [name for name in read if read[name]] == ["deliveries"]
