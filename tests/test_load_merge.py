@@ -178,3 +178,12 @@ def test_tables_without_balls_do_not_read_them(spark, fresh, capsys):
         read[name] = "non_striker:" in capsys.readouterr().out
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert [name for name in read if read[name]] == ["deliveries"]
+
+
+def test_texts_of_files_that_landed_once_are_not_sorted(spark, capsys):
+    day = dt.datetime(2019, 6, 1)
+    rows = [("once", day, "a"), ("again", day, "b"), ("again", day + dt.timedelta(1), "c"), ("copied", day, "d"), ("copied", day, "d")]
+    newest = merge.newest_versions(spark.createDataFrame(rows, landing.DOCS_SCHEMA))
+    assert sorted((r.source, r.text) for r in newest.collect()) == [("again", "c"), ("copied", "d"), ("once", "a")]
+    newest.explain()
+    assert "LeftAnti, BuildRight" in capsys.readouterr().out
